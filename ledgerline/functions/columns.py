@@ -37,9 +37,14 @@ def money_sum(c: str | Column) -> Column:
     return F.coalesce(F.sum(col(c)), F.lit(0)).cast("decimal(18,2)")
 
 
+def strip_ws(c: str | Column) -> Column:
+    """Remove leading and trailing white space (tabs and Unicode spaces included)."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+
+
 def blank_to_null(c: str | Column) -> Column:
     """Trim surrounding white space; a value with nothing left becomes null."""
-    return F.nullif(F.trim(col(c)), F.lit(""))
+    return F.nullif(strip_ws(c), F.lit(""))
 
 
 def empty_to_null(c: str | Column) -> Column:
@@ -49,7 +54,7 @@ def empty_to_null(c: str | Column) -> Column:
 
 def is_blank(c: str | Column) -> Column:
     """True for null, '' and values of white space only."""
-    return F.coalesce(F.trim(col(c)) == F.lit(""), F.lit(True))
+    return F.coalesce(strip_ws(c) == F.lit(""), F.lit(True))
 
 
 def has_text(c: str | Column) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import aging
+from ledgerline.plans import aging, bookings, dashboard, lists, payments, suppliers
 from ledgerline.sources.tables import Books, read_books
 
 
@@ -37,3 +37,51 @@ margin_totals = on_books(aging.margin_totals)
 outstanding_by_currency = on_books(aging.outstanding_by_currency)
 client_overdue_exposure = on_books(aging.client_overdue_exposure)
 tour_cost_breakdown = on_books(aging.tour_cost_breakdown)
+
+vendor_summary = on_books(dashboard.vendor_summary)
+dashboard_payables = on_books(dashboard.dashboard_payables)
+dashboard_receivables = on_books(dashboard.dashboard_receivables)
+dashboard_counts = on_books(dashboard.dashboard_counts)
+live_bookings_by_category = on_books(dashboard.live_bookings_by_category)
+dashboard_figures = on_books(dashboard.dashboard_figures)
+
+payables_list = on_books(lists.payables_list)
+receivables_list = on_books(lists.receivables_list)
+ops_stats = on_books(lists.ops_stats)
+ops_list = on_books(lists.ops_list)
+payment_schedule_totals = on_books(lists.payment_schedule_totals)
+payment_schedule = on_books(lists.payment_schedule)
+collections_stats = on_books(lists.collections_stats)
+collections_open = on_books(lists.collections_open)
+ledger_display_rows = on_books(lists.ledger_display_rows)
+
+payments_stats = on_books(payments.payments_stats)
+payments_list = on_books(payments.payments_list)
+payment_ledger_recent = on_books(payments.payment_ledger_recent)
+cash_flow_by_month = on_books(payments.cash_flow_by_month)
+approx_payees_per_month = on_books(payments.approx_payees_per_month)
+payment_delay_quantiles = on_books(payments.payment_delay_quantiles)
+vendor_on_time_rate = on_books(payments.vendor_on_time_rate)
+
+supplier_stats = on_books(suppliers.supplier_stats)
+supplier_facets = on_books(suppliers.supplier_facets)
+supplier_search = on_books(suppliers.supplier_search)
+supplier_live_bookings = on_books(suppliers.supplier_live_bookings)
+supplier_bookings = on_books(suppliers.supplier_bookings)
+supplier_detail = on_books(suppliers.supplier_detail)
+supplier_rates = on_books(suppliers.supplier_rates)
+rate_contracts = on_books(suppliers.rate_contracts)
+top_vendors_by_spend = on_books(suppliers.top_vendors_by_spend)
+po_stats = on_books(suppliers.po_stats)
+po_list = on_books(suppliers.po_list)
+po_vs_billed = on_books(suppliers.po_vs_billed)
+duplicate_bill_candidates = on_books(suppliers.duplicate_bill_candidates)
+vendor_duplicate_groups = on_books(suppliers.vendor_duplicate_groups)
+
+bookings_by_kind = on_books(bookings.bookings_by_kind)
+bookings_kind_stats = on_books(bookings.bookings_kind_stats)
+bookings_overview_stats = on_books(bookings.bookings_overview_stats)
+bookings_by_category = on_books(bookings.bookings_by_category)
+bookings_all = on_books(bookings.bookings_all)
+unbilled_bookings = on_books(bookings.unbilled_bookings)
+bookings_without_valid_rate = on_books(bookings.bookings_without_valid_rate)

@@ -25,40 +25,62 @@ from ledgerline.functions import columns as C
 from ledgerline.sources.tables import Books
 
 
-def payables_aging(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
-    """Every bill that is not void and whose supplier exists, with balance and bucket."""
+def payables_aging(books: Books, as_of: dt.date = C.DEFAULT_AS_OF, *,
+                   names: bool = True, tours: bool = True) -> DataFrame:
+    """Every bill that is not void and whose supplier exists, with balance and bucket.
+
+    Reports that need neither the supplier name nor the tour code pass
+    ``names=False`` / ``tours=False``: the supplier check then becomes a
+    semi join and the tour lookup is skipped (tour ids are unique, so the
+    left join never changes the row set).
+    """
     p = books.payables.filter(F.col("status") != "void")
     v = books.vendors.select(F.col("id").alias("_vid"), F.col("name").alias("vendor_name"))
-    t = books.tours.select(F.col("id").alias("_tid"), F.col("code").alias("tour_code"))
-    out = (p.join(v, p["vendor_id"] == v["_vid"], "inner")
-            .join(t, p["tour_id"] == t["_tid"], "left"))
+    if names:
+        out = p.join(v, p["vendor_id"] == v["_vid"], "inner")
+    else:
+        out = p.join(v.select("_vid"), p["vendor_id"] == v["_vid"], "left_semi")
+        out = out.withColumn("vendor_name", F.lit(None).cast("string"))
+    if tours:
+        t = books.tours.select(F.col("id").alias("_tid"), F.col("code").alias("tour_code"))
+        out = out.join(t, p["tour_id"] == t["_tid"], "left")
+    else:
+        out = out.withColumn("tour_code", F.lit(None).cast("string"))
     return out.select(
         *[p[c] for c in p.columns], "vendor_name", "tour_code",
         (F.col("amount") - F.col("paid_amount")).alias("balance"),
         C.aging_bucket("status", "paid", "due_date", as_of).alias("aging_bucket"))
 
 
-def receivables_aging(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+def receivables_aging(books: Books, as_of: dt.date = C.DEFAULT_AS_OF, *,
+                      names: bool = True, tours: bool = True) -> DataFrame:
     """Every invoice that is not written off and whose client exists, with balance and bucket."""
     r = books.receivables.filter(F.col("status") != "written_off")
     c = books.clients.select(F.col("id").alias("_cid"), F.col("name").alias("client_name"))
-    t = books.tours.select(F.col("id").alias("_tid"), F.col("code").alias("tour_code"))
-    out = (r.join(c, r["client_id"] == c["_cid"], "inner")
-            .join(t, r["tour_id"] == t["_tid"], "left"))
+    if names:
+        out = r.join(c, r["client_id"] == c["_cid"], "inner")
+    else:
+        out = r.join(c.select("_cid"), r["client_id"] == c["_cid"], "left_semi")
+        out = out.withColumn("client_name", F.lit(None).cast("string"))
+    if tours:
+        t = books.tours.select(F.col("id").alias("_tid"), F.col("code").alias("tour_code"))
+        out = out.join(t, r["tour_id"] == t["_tid"], "left")
+    else:
+        out = out.withColumn("tour_code", F.lit(None).cast("string"))
     return out.select(
         *[r[x] for x in r.columns], "client_name", "tour_code",
         (F.col("amount") - F.col("received_amount")).alias("balance"),
         C.aging_bucket("status", "settled", "due_date", as_of).alias("aging_bucket"))
 
 
-def open_payables(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+def open_payables(books: Books, as_of: dt.date = C.DEFAULT_AS_OF, **kw) -> DataFrame:
     """Aged bills that are still open (status not 'paid')."""
-    return payables_aging(books, as_of).filter(F.col("status") != "paid")
+    return payables_aging(books, as_of, **kw).filter(F.col("status") != "paid")
 
 
-def open_receivables(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+def open_receivables(books: Books, as_of: dt.date = C.DEFAULT_AS_OF, **kw) -> DataFrame:
     """Aged invoices that are still open (status not 'settled')."""
-    return receivables_aging(books, as_of).filter(F.col("status") != "settled")
+    return receivables_aging(books, as_of, **kw).filter(F.col("status") != "settled")
 
 
 def tour_margin(books: Books) -> DataFrame:
@@ -100,17 +122,17 @@ def _bucket_rows(df: DataFrame, side: str, buckets: tuple[str, ...]) -> DataFram
 
 def aging_report(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
     """Open balances of both sides in the five displayed buckets: exactly ten rows."""
-    pay = _bucket_rows(open_payables(books, as_of), "payables", codes.DISPLAY_BUCKETS)
-    rec = _bucket_rows(open_receivables(books, as_of), "receivables", codes.DISPLAY_BUCKETS)
+    pay = _bucket_rows(open_payables(books, as_of, names=False, tours=False), "payables", codes.DISPLAY_BUCKETS)
+    rec = _bucket_rows(open_receivables(books, as_of, names=False, tours=False), "receivables", codes.DISPLAY_BUCKETS)
     return pay.unionByName(rec)
 
 
 def oldest_outstanding(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
     """Bills and invoices more than 90 days late, oldest due date first."""
-    pay = (payables_aging(books, as_of).filter(F.col("aging_bucket") == "90+")
+    pay = (payables_aging(books, as_of, tours=False).filter(F.col("aging_bucket") == "90+")
            .select(F.lit("Owed").alias("direction"), "id", F.col("vendor_name").alias("party"),
                    "due_date", "balance"))
-    rec = (receivables_aging(books, as_of).filter(F.col("aging_bucket") == "90+")
+    rec = (receivables_aging(books, as_of, tours=False).filter(F.col("aging_bucket") == "90+")
            .select(F.lit("Due in").alias("direction"), "id", F.col("client_name").alias("party"),
                    "due_date", "balance"))
     return pay.unionByName(rec).orderBy(F.col("due_date").asc_nulls_last(), "direction", "id")
@@ -136,9 +158,9 @@ def margin_totals(books: Books) -> DataFrame:
 
 def outstanding_by_currency(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
     """Open balances per side, currency and bucket (undated included), never mixing currencies."""
-    pay = open_payables(books, as_of).select(F.lit("payables").alias("side"), "currency",
+    pay = open_payables(books, as_of, names=False, tours=False).select(F.lit("payables").alias("side"), "currency",
                                              "aging_bucket", "balance")
-    rec = open_receivables(books, as_of).select(F.lit("receivables").alias("side"), "currency",
+    rec = open_receivables(books, as_of, names=False, tours=False).select(F.lit("receivables").alias("side"), "currency",
                                                 "aging_bucket", "balance")
     return (pay.unionByName(rec).groupBy("side", "currency", "aging_bucket")
             .agg(C.money_sum("balance").alias("balance"), F.count(F.lit(1)).alias("row_count")))
@@ -146,7 +168,7 @@ def outstanding_by_currency(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> D
 
 def client_overdue_exposure(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
     """Per client: open balance, overdue balance and count, oldest overdue due date."""
-    r = open_receivables(books, as_of)
+    r = open_receivables(books, as_of, tours=False)
     late = F.col("due_date").isNotNull() & (F.col("due_date") < C.as_date(as_of))
     return (r.groupBy("client_id", "client_name")
             .agg(C.money_sum("balance").alias("open_balance"),
