@@ -8,13 +8,19 @@ these are the fixed entry points for schedulers and command lines.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.plans import aging, bookings, dashboard, lists, payments, suppliers
+from ledgerline.plans import (aging, bookings, dashboard, documents, ledger, lists, models, payments, quality,
+                              reports, statements, suppliers)
+from ledgerline.session import new_work_dir
+from ledgerline.sinks.versions import new_run_id, write_version
 from ledgerline.sources.tables import Books, read_books
+from ledgerline.streaming import payments as streams
 
 
 def on_books(report: Callable[[Books], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
@@ -85,3 +91,150 @@ bookings_by_category = on_books(bookings.bookings_by_category)
 bookings_all = on_books(bookings.bookings_all)
 unbilled_bookings = on_books(bookings.unbilled_bookings)
 bookings_without_valid_rate = on_books(bookings.bookings_without_valid_rate)
+
+vendor_statement = on_books(statements.vendor_statement)
+
+classify_file_names = on_books(documents.classify_file_names)
+document_list = on_books(documents.document_list)
+access_matrix = on_books(documents.access_matrix)
+policy_write_uploads = on_books(documents.policy_write_uploads)
+check_documents = on_books(documents.check_documents)
+document_display_rows = on_books(documents.document_display_rows)
+storage_usage = on_books(documents.storage_usage)
+
+report_payables = on_books(reports.report_payables)
+report_receivables = on_books(reports.report_receivables)
+report_bookings = on_books(reports.report_bookings)
+
+check_amounts = on_books(quality.check_amounts)
+check_required_fields = on_books(quality.check_required_fields)
+check_unique_keys = on_books(quality.check_unique_keys)
+check_foreign_keys = on_books(quality.check_foreign_keys)
+check_code_lists = on_books(quality.check_code_lists)
+check_payment_rows = on_books(quality.check_payment_rows)
+check_payment_over_balance = on_books(quality.check_payment_over_balance)
+
+
+# Jobs that write: each run writes below a new folder under the session's
+# checkpoint root and returns what it wrote, read back from storage.
+
+def register_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register upload batches: write refused files and the library with the new rows."""
+    books = read_books(spark, data_dir)
+    rows, refused = documents.register_documents(books)
+    root, run = new_work_dir(spark, "register_documents"), new_run_id()
+    write_version(refused, root, "refused_uploads", run)
+    path = write_version(rows, root, "registered_uploads", run)
+    new_rows = spark.read.parquet(path)
+    write_version(books.documents.unionByName(documents.library_rows(new_rows)), root, "fin_documents", run)
+    return new_rows
+
+
+def delete_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete oversized documents as the first active admin; write the new library and removed paths."""
+    books = read_books(spark, data_dir)
+    kept, removed = documents.delete_documents(books)
+    root, run = new_work_dir(spark, "delete_documents"), new_run_id()
+    write_version(removed, root, "removed_files", run)
+    return spark.read.parquet(write_version(kept, root, "fin_documents", run))
+
+
+def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the payables report as one CSV file and return its lines as read back."""
+    folder = new_work_dir(spark, "export_report_csv")
+    path = reports.export_report_csv(read_books(spark, data_dir), folder, "payables")
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def apply_payments_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the log to the ledgers; writes quarantine, updated ledgers and per-row results."""
+    root, run = new_work_dir(spark, "apply_payments_batch"), new_run_id()
+    run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    paths = ledger.run_apply_payments(read_books(spark, data_dir), root, run, run_ts)
+    return spark.read.parquet(paths["applied"])
+
+
+def _append_job(name: str, fn: Callable, table: str) -> Callable[[SparkSession, str], DataFrame]:
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        root, run = new_work_dir(spark, name), new_run_id()
+        out, refused = fn(read_books(spark, data_dir))
+        write_version(refused, root, f"refused_{table}", run)
+        return spark.read.parquet(write_version(out, root, table, run))
+    job.__name__ = name
+    job.__doc__ = f"Validate the {table} rows as a batch, append the accepted ones, list the refused."
+    return job
+
+
+append_payables = _append_job("append_payables", ledger.append_payables, "fin_payables")
+append_receivables = _append_job("append_receivables", ledger.append_receivables, "fin_receivables")
+append_bookings = _append_job("append_bookings", ledger.append_bookings, "fin_bookings")
+append_purchase_orders = _append_job("append_purchase_orders", ledger.append_purchase_orders,
+                                     "fin_purchase_orders")
+append_payments = _append_job("append_payments", ledger.append_payments, "fin_payments")
+
+
+def delete_cascade_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete void bills and written-off invoices with their payments; returns the new log."""
+    root, run = new_work_dir(spark, "delete_cascade_payments"), new_run_id()
+    out = ledger.delete_cascade_payments(read_books(spark, data_dir))
+    paths = {t: write_version(df, root, t, run) for t, df in out.items()}
+    return spark.read.parquet(paths["fin_payments"])
+
+
+def upsert_rate_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current rate contracts table folded from the save history."""
+    root, run = new_work_dir(spark, "upsert_rate_contracts"), new_run_id()
+    out = ledger.upsert_rate_contracts(read_books(spark, data_dir))
+    return spark.read.parquet(write_version(out, root, "rate_contracts", run))
+
+
+def ingest_finance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the twelve tables with declared schemas, write curated copies, count rows."""
+    root, run = new_work_dir(spark, "ingest_finance_tables"), new_run_id()
+    return ledger.ingest_finance_tables(spark, data_dir, root, run)
+
+
+def _stream_run(spark: SparkSession, name: str) -> streams.StreamRun:
+    root = new_work_dir(spark, name)
+    return streams.StreamRun(out_root=f"{root}/out", checkpoint=f"{root}/checkpoint")
+
+
+def apply_payments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the payment log read as a stream; returns the balances after consuming it."""
+    books = read_books(spark, data_dir)
+    run = _stream_run(spark, "apply_payments_stream")
+    return streams.run_balance_stream(spark, streams.stream_source(data_dir, "fin_payments"),
+                                      books.payables, books.receivables, run)
+
+
+def payments_per_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals of valid payments per direction, maintained from the log read as a stream."""
+    run = _stream_run(spark, "payments_per_day_stream")
+    return streams.run_daily_stream(spark, streams.stream_source(data_dir, "fin_payments"), run)
+
+
+def payment_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine bad payment rows as the log streams in; returns the quarantine table."""
+    books = read_books(spark, data_dir)
+    run = _stream_run(spark, "payment_quarantine_stream")
+    return streams.run_quarantine_stream(spark, streams.stream_source(data_dir, "fin_payments"),
+                                         books.payables, books.receivables, run)
+
+
+def document_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the library, write hold-out accuracy and predictions for all uploads."""
+    books = read_books(spark, data_dir)
+    root, run = new_work_dir(spark, "document_category_model"), new_run_id()
+    model = models.train_document_model(books)
+    write_version(models.document_holdout_accuracy(books, model), root, "holdout_accuracy", run)
+    return spark.read.parquet(write_version(models.document_category_model(books, model), root,
+                                            "predictions", run))
+
+
+def late_payment_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on settled invoices, write hold-out quality, return scores of open invoices."""
+    books = read_books(spark, data_dir)
+    root, run = new_work_dir(spark, "late_payment_risk_model"), new_run_id()
+    scores, quality_row = models.late_payment_risk_model(books)
+    write_version(quality_row, root, "holdout_quality", run)
+    return spark.read.parquet(write_version(scores, root, "risk_scores", run))
