@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import codes
 from ledgerline.functions import columns as C
+from ledgerline.operators.running import running_sum
 from ledgerline.plans.suppliers import RATE_CONTRACTS_SQL, rate_contracts
 from ledgerline.sources.tables import Books
 
@@ -104,19 +105,32 @@ def unbilled_bookings(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFra
 def bookings_without_valid_rate(books: Books) -> DataFrame:
     """Bookings (not cancelled, dated) whose supplier has no contract covering the service date.
 
-    The anti join is on ``vendor_id`` with the date range as an extra
-    condition, so each booking is only compared with its own supplier's
-    contracts; AQE splits a supplier that carries a large share of bookings.
+    Coverage is found by a sweep instead of comparing each booking with every
+    contract of its supplier: a contract adds +1 on its first valid day and
+    -1 on the day after its last one (open ends never close; an open start
+    is a null date, sorted before every date), and a date is covered when the running
+    sum of these changes up to and including that date is positive. Events
+    and bookings are ordered per supplier by date, events before bookings of
+    the same date, and the running sum is computed by ``running_sum``, which
+    spreads a supplier with many rows over many tasks. Each booking costs one
+    row of the sort, whatever the number of contracts of its supplier.
     """
     b = books.bookings.filter((F.col("status") != "cancelled") & F.col("service_date").isNotNull())
-    k = rate_contracts(books).select(F.col("vendor_id").alias("_kv"), F.col("valid_from").alias("_from"),
-                                     F.col("valid_to").alias("_to"))
-    covers = ((b["vendor_id"] == k["_kv"])
-              & (k["_from"].isNull() | (k["_from"] <= b["service_date"]))
-              & (k["_to"].isNull() | (k["_to"] >= b["service_date"])))
-    uncovered = b.join(k, covers, "left_anti")
-    counts = k.groupBy("_kv").agg(F.count(F.lit(1)).alias("_n"))
-    out = uncovered.join(counts, uncovered["vendor_id"] == counts["_kv"], "left")
+    k = rate_contracts(books)
+    starts = k.select("vendor_id", F.col("valid_from").alias("at"), F.lit(1).alias("delta"))
+    ends = k.filter(F.col("valid_to").isNotNull()).select(
+        "vendor_id", F.date_add("valid_to", 1).alias("at"), F.lit(-1).alias("delta"))
+    events = starts.unionByName(ends).select(
+        "vendor_id", "at", "delta", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_bid"))
+    queries = b.select("vendor_id", F.col("service_date").alias("at"), F.lit(0).alias("delta"),
+                       F.lit(1).alias("_kind"), F.col("id").alias("_bid"))
+    swept = running_sum(events.unionByName(queries), "vendor_id",
+                        [F.col("at").asc_nulls_first(), F.col("_kind").asc(), F.col("_bid").asc_nulls_first()],
+                        "delta", out_sum="_open")
+    uncovered = swept.filter((F.col("_kind") == 1) & (F.col("_open") <= 0)).select(F.col("_bid").alias("id"))
+    counts = k.groupBy(F.col("vendor_id").alias("_kv")).agg(F.count(F.lit(1)).alias("_n"))
+    out = b.join(uncovered, "id", "left_semi")
+    out = out.join(counts, out["vendor_id"] == counts["_kv"], "left")
     return out.select("id", "vendor_id", "service_date", "status",
                       F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("vendor_contracts"))
 

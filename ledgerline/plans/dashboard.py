@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import codes
 from ledgerline.functions import columns as C
+from ledgerline.operators import payments as P
 from ledgerline.plans import aging
 from ledgerline.sources.tables import Books
 
@@ -68,16 +68,20 @@ def dashboard_receivables(books: Books) -> DataFrame:
 
 
 def dashboard_counts(books: Books) -> DataFrame:
-    """One row: active suppliers, tours, open orders, distinct payments out and in."""
-    pay = books.payments
+    """One row: active suppliers, tours, open orders, distinct payments out and in.
+
+    Each table is aggregated once; the payment log is de-duplicated by id
+    (map-side first) and both directions are counted in the same pass.
+    """
     tours = books.tours.agg(F.count(F.lit(1))).scalar()
     open_pos = books.purchase_orders.agg(F.count_if(F.col("status") == "open")).scalar()
-    out_n = pay.agg(F.count_distinct(F.when(F.col("direction") == "out", F.col("id")))).scalar()
-    in_n = pay.agg(F.count_distinct(F.when(F.col("direction") == "in", F.col("id")))).scalar()
+    pay = (P.unique_payments(books.payments.select("id", "direction"))
+           .agg(F.struct(F.count_if(F.col("direction") == "out").alias("o"),
+                         F.count_if(F.col("direction") == "in").alias("i"))).scalar())
     return books.vendors.agg(F.count_if(F.col("active")).alias("vendors")).select(
         F.col("vendors").cast("long").alias("vendors"), tours.cast("long").alias("tours"),
-        open_pos.cast("long").alias("open_pos"), out_n.cast("long").alias("payments_out"),
-        in_n.cast("long").alias("payments_in"))
+        open_pos.cast("long").alias("open_pos"), pay["o"].cast("long").alias("payments_out"),
+        pay["i"].cast("long").alias("payments_in"))
 
 
 def live_bookings_by_category(books: Books) -> DataFrame:
@@ -113,25 +117,19 @@ def dashboard_figures(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFra
         ops_cat("salary").alias("ops_salary"),
         ops_cat("office").alias("ops_office"),
         ops_cat("other").alias("ops_other"))
-    dues = r.agg(
+    dues = r.agg(F.struct(
         C.money_sum(F.when(F.col("invoice_type") == "client", F.col("open_balance"))).alias("c"),
         C.money_sum(F.when(F.col("invoice_type") == "visa", F.col("open_balance"))).alias("v"),
-        C.money_sum("open_balance").alias("t"))
-    counts = dashboard_counts(books)
+        C.money_sum("open_balance").alias("t"))).scalar()
+    counts = dashboard_counts(books).select(F.struct("*")).scalar()
     schedule = (F.when(F.col("overdue") > 0, F.concat(F.col("overdue").cast("string"), F.lit(" overdue")))
                 .when(F.col("open_bills") > 0, F.col("open_bills").cast("string"))
                 .otherwise(F.lit("")))
     return figures.select(
         "owed", "overdue", "open_bills", schedule.alias("schedule_text"), "ops_all",
         "ops_utilities", "ops_rental", "ops_salary", "ops_office", "ops_other",
-        dues.select("c").scalar().alias("client_due"),
-        dues.select("v").scalar().alias("visa_due"),
-        dues.select("t").scalar().alias("total_due"),
-        counts.select("open_pos").scalar().alias("open_pos"),
-        counts.select("payments_out").scalar().alias("payments_out"),
-        counts.select("payments_in").scalar().alias("payments_in"),
-        counts.select("vendors").scalar().alias("vendors"),
-        counts.select("tours").scalar().alias("tours"))
+        dues["c"].alias("client_due"), dues["v"].alias("visa_due"), dues["t"].alias("total_due"),
+        *[counts[c].alias(c) for c in ("open_pos", "payments_out", "payments_in", "vendors", "tours")])
 
 
 VENDOR_SUMMARY_SQL = """

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from ledgerline.plans import documents, models
 from ledgerline.sources.tables import SCHEMAS, books_from_frames, read_books
