@@ -8,7 +8,6 @@ these are the fixed entry points for schedulers and command lines.
 
 from __future__ import annotations
 
-import datetime as dt
 import functools
 from collections.abc import Callable
 
@@ -149,8 +148,7 @@ def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_payments_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the log to the ledgers; writes quarantine, updated ledgers and per-row results."""
     root, run = new_work_dir(spark, "apply_payments_batch"), new_run_id()
-    run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    paths = ledger.run_apply_payments(read_books(spark, data_dir), root, run, run_ts)
+    paths = ledger.run_apply_payments(read_books(spark, data_dir), root, run)
     return spark.read.parquet(paths["applied"])
 
 

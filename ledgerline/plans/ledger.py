@@ -73,8 +73,9 @@ def apply_payments_batch(books: Books) -> DataFrame:
 
 
 def updated_ledger(ledger: DataFrame, applied: DataFrame, side: str, paid_column: str,
-                   run_ts: dt.datetime) -> DataFrame:
+                   run_ts: dt.datetime | Column) -> DataFrame:
     """The ledger table with new paid amount and status; ``updated_at`` stamped where changed."""
+    stamp = run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast("timestamp")
     a = applied.filter(F.col("side") == side).select(
         F.col("id").alias("_aid"), F.col("paid").alias("_paid"), F.col("status").alias("_status"),
         F.col("payment_count").alias("_n"))
@@ -87,14 +88,26 @@ def updated_ledger(ledger: DataFrame, applied: DataFrame, side: str, paid_column
         elif c == "status":
             cols.append(F.when(changed, F.col("_status")).otherwise(F.col(c)).alias(c))
         elif c == "updated_at":
-            cols.append(F.when(changed, F.lit(run_ts)).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(changed, stamp).otherwise(F.col(c)).alias(c))
         else:
             cols.append(ledger[c])
     return j.select(*cols)
 
 
-def run_apply_payments(books: Books, out_root: str, run_id: str, run_ts: dt.datetime) -> dict[str, str]:
-    """Quarantine invalid log rows, write the updated ledgers and the per-row result."""
+def log_time(payments: DataFrame) -> Column:
+    """The latest ``created_at`` of the log, as a scalar subquery: the time the inputs describe."""
+    return payments.agg(F.max("created_at")).scalar()
+
+
+def run_apply_payments(books: Books, out_root: str, run_id: str,
+                       run_ts: dt.datetime | None = None) -> dict[str, str]:
+    """Quarantine invalid log rows, write the updated ledgers and the per-row result.
+
+    Changed rows get ``updated_at = run_ts``; without one, the latest
+    ``created_at`` of the log is used, so a rerun on the same inputs writes
+    the same tables.
+    """
+    stamp = log_time(books.payments) if run_ts is None else run_ts
     hits = payment_rule_hits(P.unique_payments(books.payments), books.payables, books.receivables)
     quarantine = hits.filter(F.size("rules") > 0).select(*books.payments.columns, "rules")
     applied = apply_payments_batch(books)
@@ -104,9 +117,9 @@ def run_apply_payments(books: Books, out_root: str, run_id: str, run_ts: dt.date
     }
     applied = applied.sparkSession.read.parquet(paths["applied"])
     paths["fin_payables"] = write_version(
-        updated_ledger(books.payables, applied, "payable", "paid_amount", run_ts), out_root, "fin_payables", run_id)
+        updated_ledger(books.payables, applied, "payable", "paid_amount", stamp), out_root, "fin_payables", run_id)
     paths["fin_receivables"] = write_version(
-        updated_ledger(books.receivables, applied, "receivable", "received_amount", run_ts),
+        updated_ledger(books.receivables, applied, "receivable", "received_amount", stamp),
         out_root, "fin_receivables", run_id)
     return paths
 

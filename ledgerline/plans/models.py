@@ -22,6 +22,7 @@ from ledgerline.functions import codes
 from ledgerline.functions import columns as C
 from ledgerline.operators import payments as P
 from ledgerline.plans.ledger import apply_payments
+from ledgerline.session import checkpoint_root
 from ledgerline.sources.tables import Books
 
 # ------------------------------------------------------------ document category
@@ -125,7 +126,10 @@ def late_payment_risk_model(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> t
     invoices whose id ends in 'f' are held out to measure the area under the
     ROC curve.
     """
-    feats = invoice_features(books)
+    # Training iterates over the labelled rows; a checkpoint keeps the joins
+    # that build the features from being recomputed by every pass.
+    checkpoint_root(books.spark)
+    feats = invoice_features(books).checkpoint()
     labelled = feats.filter(F.col("label").isNotNull())
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(maxIter=50, regParam=0.01, standardization=True)

@@ -74,6 +74,23 @@ def _batch_writer(folder: str):
     return write
 
 
+def _totals_writer(run: StreamRun, payables: DataFrame | None, receivables: DataFrame | None):
+    """Write the batch's new running totals and, given the ledgers, the ledger rows they change.
+
+    The changed rows are the current paid amount, balance and status of
+    every bill or invoice the batch touched; overlaying the rows of the
+    highest batch id on the opening ledger gives the current ledger.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{run.path('totals')}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        if payables is not None and receivables is not None:
+            totals = batch.sparkSession.read.parquet(path)
+            changed = apply_totals(payables, receivables, totals).filter(F.col("payment_count") > 0)
+            changed.write.mode("overwrite").parquet(f"{run.path('ledger_changes')}/batch_id={batch_id}")
+    return write
+
+
 def latest_rows(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> DataFrame:
     """Per key, the values written by the highest batch id (the current running totals)."""
     df = spark.read.parquet(folder)
@@ -87,14 +104,21 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def start_balance_stream(payments: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
-    """Running totals of valid payments per target, written per micro-batch."""
+def start_balance_stream(payments: DataFrame, run: StreamRun, available_now: bool = True,
+                         payables: DataFrame | None = None,
+                         receivables: DataFrame | None = None) -> StreamingQuery:
+    """Running totals of valid payments per target, written per micro-batch.
+
+    Given the (static) ledgers, each micro-batch also writes the ledger rows
+    it changed, so the current ledger is available after every batch.
+    """
     valid = payments.dropDuplicates(["id"]).filter(C.valid_payment())
     side = F.when(F.col("payable_id").isNotNull(), F.lit("payable")).otherwise(F.lit("receivable"))
     totals = (valid.groupBy(side.alias("side"), F.coalesce("payable_id", "receivable_id").alias("target_id"))
               .agg(F.sum("amount").cast("decimal(18,2)").alias("applied"),
                    F.count(F.lit(1)).alias("payment_count")))
-    writer = (totals.writeStream.outputMode("update").foreachBatch(_batch_writer(run.path("totals")))
+    writer = (totals.writeStream.outputMode("update")
+              .foreachBatch(_totals_writer(run, payables, receivables))
               .option("checkpointLocation", f"{run.checkpoint}/totals"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -141,7 +165,8 @@ def current_quarantine(spark: SparkSession, run: StreamRun) -> DataFrame:
 def run_balance_stream(spark: SparkSession, source: str, payables: DataFrame, receivables: DataFrame,
                        run: StreamRun, max_files: int | None = None) -> DataFrame:
     """Consume what the log holds now (balances and quarantine); return the current balances."""
-    _run(start_balance_stream(read_payment_stream(spark, source, max_files), run))
+    _run(start_balance_stream(read_payment_stream(spark, source, max_files), run,
+                              payables=payables, receivables=receivables))
     _run(start_quarantine_stream(read_payment_stream(spark, source, max_files), payables, receivables, run))
     return current_balances(spark, payables, receivables, run)
 

@@ -101,3 +101,36 @@ def test_rate_contracts_fold(spark):
     assert rows["c1"].vendor_id == "v2" and rows["c1"].rate_detail is None and rows["c1"].saves == 2
     assert (rows["c1"].storage_path, rows["c1"].file_name, rows["c1"].size_bytes) == ("internal/rates/a", "a.pdf", 10)
     assert rows["c2"].storage_path is None and rows["c2"].saves == 1
+
+
+def test_rate_coverage_edges(spark):
+    from ledgerline.plans import bookings
+
+    d = dt.date
+    saves = spark.createDataFrame([
+        ("k1", "v1", "A", "promo", d(2026, 3, 1), d(2026, 3, 10), "EUR", None, None, None, None, None, None,
+         dt.datetime(2026, 1, 1)),
+        ("k2", "v1", "B", "promo", d(2026, 3, 5), d(2026, 3, 20), "EUR", None, None, None, None, None, None,
+         dt.datetime(2026, 1, 1)),
+        ("k3", "v2", "C", "promo", None, d(2026, 1, 31), "EUR", None, None, None, None, None, None,
+         dt.datetime(2026, 1, 1)),
+        ("k4", "v3", "D", "promo", d(2026, 6, 1), None, "EUR", None, None, None, None, None, None,
+         dt.datetime(2026, 1, 1)),
+    ], SCHEMAS["fin_rate_saves"])
+    cases = {  # booking id: (vendor, service date, expected uncovered)
+        "b1": ("v1", d(2026, 3, 1), False), "b2": ("v1", d(2026, 3, 20), False),
+        "b3": ("v1", d(2026, 3, 21), True), "b4": ("v1", d(2026, 2, 28), True),
+        "b5": ("v2", d(2020, 1, 1), False), "b6": ("v2", d(2026, 2, 1), True),
+        "b7": ("v3", d(2030, 1, 1), False), "b8": ("v3", d(2026, 5, 31), True),
+        "b9": ("v9", d(2026, 1, 1), True), "b10": ("v1", d(2026, 3, 7), False),
+    }
+    rows = [(b, v, None, "x", sd, None, "confirmed", None, "EUR", None, None, dt.datetime(2026, 1, 1))
+            for b, (v, sd, _) in cases.items()]
+    rows.append(("b11", "v9", None, "x", d(2026, 1, 1), None, "cancelled", None, "EUR", None, None,
+                 dt.datetime(2026, 1, 1)))
+    rows.append(("b12", "v9", None, "x", None, None, "confirmed", None, "EUR", None, None, dt.datetime(2026, 1, 1)))
+    bk = spark.createDataFrame(rows, SCHEMAS["fin_bookings"])
+    got = {r.id: r.vendor_contracts for r in bookings.bookings_without_valid_rate(
+        books_from_frames(spark, rate_saves=saves, bookings=bk)).collect()}
+    assert set(got) == {b for b, (_, _, unc) in cases.items() if unc}
+    assert got["b3"] == 2 and got["b9"] == 0 and got["b6"] == 1
