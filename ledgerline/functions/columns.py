@@ -213,3 +213,34 @@ def valid_payment(amount: str | Column = "amount", payable_id: str | Column = "p
                   receivable_id: str | Column = "receivable_id") -> Column:
     """A log row the balance rule applies: positive amount and exactly one target key."""
     return (col(amount) > 0) & (col(payable_id).isNull() != col(receivable_id).isNull())
+
+
+def short_number(x: str | Column) -> Column:
+    """Compact figure: 1.23M from a million up, 1.2K from a thousand up, else the whole number."""
+    v = col(x).cast("double")
+    a = F.abs(v)
+    millions = F.concat(F.regexp_replace(F.format_number(F.round(v / 1e6, 2), 2), ",", ""), F.lit("M"))
+    thousands = F.concat(F.regexp_replace(F.format_number(F.round(v / 1e3, 1), 1), ",", ""), F.lit("K"))
+    return (F.when(a >= 1e6, millions).when(a >= 1e3, thousands)
+            .otherwise(F.round(v, 0).cast("long").cast("string")))
+
+
+def plural(n: str | Column, one: str, many: str) -> Column:
+    """``one`` for a count of 1 (or less), else ``many``."""
+    return F.when(col(n) > 1, F.lit(many)).otherwise(F.lit(one))
+
+
+def capitalise(x: str | Column) -> Column:
+    """First letter upper-cased, the rest kept."""
+    c = col(x)
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.substring(c, 2, 1 << 30))
+
+
+def first_word(x: str | Column) -> Column:
+    """The first word of the trimmed text."""
+    return F.split_part(strip_ws(x), F.lit(" "), F.lit(1))
+
+
+def path_prefix(path: str | Column) -> Column:
+    """The first folder of a storage path (the whole path when it has no '/')."""
+    return F.split_part(col(path), F.lit("/"), F.lit(1))

@@ -96,3 +96,13 @@ SELECT coalesce(v.name, '') AS supplier, b.reference, b.description, b.service_d
        b.currency, b.amount
 FROM fin_bookings b LEFT JOIN fin_vendors v ON v.id = b.vendor_id AND v.active
 """
+
+
+def page(df: DataFrame, start: int, rows: int) -> DataFrame:
+    """Rows ``start`` .. ``start + rows - 1`` of an ordered report (a display page)."""
+    return df.offset(start).limit(rows)
+
+
+def preview(df: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first rows of a report for display; the report itself stays whole."""
+    return df.limit(rows)
