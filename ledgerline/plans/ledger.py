@@ -147,9 +147,9 @@ def _split(batch: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame
 
 
 def _exists(batch: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:
-    keys = parent.select(F.col("id").alias(f"_{flag}")).distinct()
-    return batch.join(keys, batch[column] == keys[f"_{flag}"], "left").withColumn(
-        flag, F.col(f"_{flag}").isNotNull()).drop(f"_{flag}")
+    """Add ``flag``: whether ``column`` names a parent id (an existence join, never a fan-out)."""
+    keys = parent.select(F.col("id").alias("_parent_id"))
+    return batch.withColumn(flag, keys.where(F.col("_parent_id") == F.col(column).outer()).exists())
 
 
 def _empty(spark: SparkSession, table: str) -> DataFrame:
