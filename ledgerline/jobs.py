@@ -59,6 +59,7 @@ payment_schedule = on_books(lists.payment_schedule)
 collections_stats = on_books(lists.collections_stats)
 collections_open = on_books(lists.collections_open)
 ledger_display_rows = on_books(lists.ledger_display_rows)
+cash_forecast_by_week = on_books(lists.cash_forecast_by_week)
 
 payments_stats = on_books(payments.payments_stats)
 payments_list = on_books(payments.payments_list)
@@ -67,6 +68,7 @@ cash_flow_by_month = on_books(payments.cash_flow_by_month)
 approx_payees_per_month = on_books(payments.approx_payees_per_month)
 payment_delay_quantiles = on_books(payments.payment_delay_quantiles)
 vendor_on_time_rate = on_books(payments.vendor_on_time_rate)
+collections_by_client_month = on_books(payments.collections_by_client_month)
 
 supplier_stats = on_books(suppliers.supplier_stats)
 supplier_facets = on_books(suppliers.supplier_facets)

@@ -270,7 +270,8 @@ def upsert_vendors(books: Books, changes: DataFrame, run_ts: dt.datetime) -> tup
     c = changes.select(
         "id", *[C.blank_to_null(f).alias(f) for f in VENDOR_FORM_FIELDS],
         C.strip_ws("terms_text").try_cast("int").alias("_terms"),
-        (F.col("active_text") == "true").alias("_active"), "edited_at", "terms_text", "active_text")
+        F.coalesce(F.col("active_text") == "true", F.lit(False)).alias("_active"), "edited_at", "terms_text",
+        "active_text")
     c = c.withColumn("_terms", F.when(F.col("_terms") > 0, F.col("_terms")).otherwise(F.lit(30)).cast("int"))
     c = c.drop("terms_text", "active_text")
     refused = c.filter(F.col("name").isNull())

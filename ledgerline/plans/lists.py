@@ -233,3 +233,35 @@ SELECT id, client_name, CASE WHEN invoice_type = 'visa' THEN 'Visa service' ELSE
        CASE WHEN {_OVERDUE} THEN 'Overdue' ELSE status END AS display_status
 FROM ra WHERE status <> 'settled' ORDER BY due_date ASC NULLS LAST, id
 """
+
+
+def cash_forecast_by_week(books: Books, as_of: dt.date = C.DEFAULT_AS_OF, weeks: int = 13) -> DataFrame:
+    """Open balances falling due per week and currency for the coming weeks, both sides.
+
+    Week starts are Mondays. Items already past due are put in the week of
+    ``as_of`` (they are due now); items due after the horizon and undated
+    items are left out. One row per (week_start, side, currency) present.
+    """
+    a = C.as_date(as_of)
+    this_week = F.date_trunc("week", a).cast("date")
+    horizon = F.date_add(this_week, 7 * weeks)
+    pay = aging.open_payables(books, as_of, names=False, tours=False).select(
+        F.lit("payables").alias("side"), "currency", "due_date", "balance")
+    rec = aging.open_receivables(books, as_of, names=False, tours=False).select(
+        F.lit("receivables").alias("side"), "currency", "due_date", "balance")
+    items = pay.unionByName(rec).filter(F.col("due_date").isNotNull() & (F.col("due_date") < horizon))
+    week = F.greatest(F.date_trunc("week", F.col("due_date")).cast("date"), this_week)
+    return (items.groupBy(week.alias("week_start"), "side", "currency")
+                 .agg(C.money_sum("balance").alias("balance"), F.count(F.lit(1)).alias("row_count")))
+
+
+CASH_FORECAST_BY_WEEK_SQL = f"""
+WITH pa AS ({aging.PAYABLES_AGING_SQL}), ra AS ({aging.RECEIVABLES_AGING_SQL}),
+items AS (SELECT 'payables' AS side, currency, due_date, balance FROM pa WHERE status <> 'paid'
+          UNION ALL SELECT 'receivables', currency, due_date, balance FROM ra WHERE status <> 'settled')
+SELECT greatest(CAST(date_trunc('week', due_date) AS DATE), CAST(date_trunc('week', DATE '2026-07-01') AS DATE)) AS week_start,
+       side, currency, CAST(sum(balance) AS DECIMAL(18,2)) AS balance, count(*) AS row_count
+FROM items
+WHERE due_date IS NOT NULL AND due_date < CAST(date_trunc('week', DATE '2026-07-01') AS DATE) + 91
+GROUP BY 1, 2, 3
+"""

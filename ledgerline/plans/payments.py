@@ -180,3 +180,39 @@ EXACT_DELAYS_SQL = f"""
 SELECT category, paid_on - due_date AS delay
 FROM ({_TARGETED}) WHERE flow = 'out' AND due_date IS NOT NULL
 """
+
+
+def collections_by_client_month(books: Books) -> DataFrame:
+    """Per client and month: amount invoiced (live invoices) against amount received (valid payments).
+
+    Both sides are aggregated per (client, month) before they are combined
+    with a full outer join on that key, so a client-month appears when it
+    has either figure; the missing one is 0. Currencies are summed as they
+    are, as in the other ledger reports.
+    """
+    inv = (books.receivables.filter(F.col("status") != "written_off")
+           .groupBy("client_id", F.trunc("invoice_date", "month").alias("month"))
+           .agg(C.money_sum("amount").alias("invoiced"), F.count(F.lit(1)).alias("invoices")))
+    rec = (P.receivable_payments(books, ["client_id"])
+           .groupBy(F.col("inv_client_id").alias("client_id"), F.trunc("paid_on", "month").alias("month"))
+           .agg(C.money_sum("amount").alias("received"), F.count(F.lit(1)).alias("payments")))
+    j = inv.join(rec, ["client_id", "month"], "full")
+    return j.select("client_id", "month",
+                    F.coalesce("invoiced", F.lit(0)).cast("decimal(18,2)").alias("invoiced"),
+                    F.coalesce("invoices", F.lit(0)).alias("invoices"),
+                    F.coalesce("received", F.lit(0)).cast("decimal(18,2)").alias("received"),
+                    F.coalesce("payments", F.lit(0)).alias("payments"))
+
+
+COLLECTIONS_BY_CLIENT_MONTH_SQL = f"""
+WITH inv AS (SELECT client_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month, sum(amount) AS invoiced,
+                    count(*) AS invoices
+             FROM fin_receivables WHERE status <> 'written_off' GROUP BY 1, 2),
+rec AS (SELECT r.client_id, CAST(date_trunc('month', v.paid_on) AS DATE) AS month, sum(v.amount) AS received,
+               count(*) AS payments
+        FROM {_VALID} v JOIN fin_receivables r ON r.id = v.receivable_id GROUP BY 1, 2)
+SELECT coalesce(inv.client_id, rec.client_id) AS client_id, coalesce(inv.month, rec.month) AS month,
+       CAST(coalesce(invoiced, 0) AS DECIMAL(18,2)) AS invoiced, coalesce(invoices, 0) AS invoices,
+       CAST(coalesce(received, 0) AS DECIMAL(18,2)) AS received, coalesce(payments, 0) AS payments
+FROM inv FULL OUTER JOIN rec ON inv.client_id = rec.client_id AND inv.month = rec.month
+"""

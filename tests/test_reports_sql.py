@@ -28,6 +28,8 @@ CASES = [
     (jobs.payment_ledger_recent, payments.PAYMENT_LEDGER_RECENT_SQL, True),
     (jobs.cash_flow_by_month, payments.CASH_FLOW_BY_MONTH_SQL, False),
     (jobs.vendor_on_time_rate, payments.VENDOR_ON_TIME_RATE_SQL, False),
+    (jobs.cash_forecast_by_week, lists.CASH_FORECAST_BY_WEEK_SQL, False),
+    (jobs.collections_by_client_month, payments.COLLECTIONS_BY_CLIENT_MONTH_SQL, False),
     (jobs.supplier_stats, suppliers.SUPPLIER_STATS_SQL, False),
     (jobs.supplier_facets, suppliers.SUPPLIER_FACETS_SQL, False),
     (jobs.supplier_live_bookings, suppliers.SUPPLIER_LIVE_BOOKINGS_SQL, False),

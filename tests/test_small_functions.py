@@ -39,3 +39,13 @@ def test_scan_dropped_files(spark, tmp_path):
     rows = {r.file_name: r for r in scan_dropped_files(spark, str(tmp_path)).collect()}
     assert rows["Manifest list.pdf"].size_bytes == 10 and rows["Manifest list.pdf"].mime_type == "application/pdf"
     assert rows["rates.xlsx"].size_bytes == 3
+
+
+def test_command_line_lists_and_runs(spark, sf0001, tmp_path):
+    from ledgerline.__main__ import job_names, main
+
+    names = job_names()
+    assert "aging_report" in names and "apply_payments_stream" in names and len(names) > 80
+    out = tmp_path / "aging"
+    assert main(["aging_report", sf0001, str(out), "--format", "json"]) == 0
+    assert spark.read.json(str(out)).count() == 10
