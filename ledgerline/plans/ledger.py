@@ -16,9 +16,8 @@ All of these shuffle on the key only, so a skewed key is split by AQE.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -334,21 +333,20 @@ LOG_TABLES = ("fin_payments", "fin_rate_saves")
 def ingest_finance_tables(spark: SparkSession, data_dir: str, out_root: str, run_id: str) -> DataFrame:
     """Read every table with its declared schema, write curated copies, report rows read and kept.
 
-    The two log tables keep each distinct whole row once. Counts come from
-    one aggregate over each written copy and its input.
+    The two log tables keep each distinct whole row once. Row counts are
+    observed while each copy is written (``Observation``), so every table is
+    read once; only the two counts per table reach the driver.
     """
-    rows = []
+    counts = []
     for table in TABLE_NAMES:
         raw = spark.read.parquet(table_path(data_dir, table))
         check_schema(raw, table)
-        df = raw.select(*SCHEMAS[table].fieldNames())
+        seen, kept = Observation(f"{table}_read"), Observation(f"{table}_written")
+        df = raw.select(*SCHEMAS[table].fieldNames()).observe(seen, F.count(F.lit(1)).alias("n"))
         curated = df.distinct() if table in LOG_TABLES else df
-        path = write_version(curated, out_root, table, run_id)
-        read_n = df.agg(F.count(F.lit(1)).alias("n"))
-        written_n = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n"))
-        rows.append(read_n.select(F.lit(table).alias("table"), F.col("n").alias("rows_read"),
-                                  written_n.select("n").scalar().alias("rows_written")))
-    return reduce(lambda a, b: a.unionByName(b), rows)
+        write_version(curated.observe(kept, F.count(F.lit(1)).alias("n")), out_root, table, run_id)
+        counts.append((table, seen.get["n"], kept.get["n"]))
+    return spark.createDataFrame(counts, "table string, rows_read long, rows_written long")
 
 
 # ---------------------------------------------------------------- profiles

@@ -50,7 +50,22 @@ def stream_source(data_dir_or_folder: str, table: str | None = None) -> str:
     return f"{data_dir_or_folder.rstrip('/')}/{name[:-1]}[{name[-1]}]"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names another provider.
+
+    The provider of an existing checkpoint is recorded in it and wins on restart.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def read_payment_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    use_rocksdb_state(spark)
     reader = spark.readStream.schema(SCHEMAS["fin_payments"])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
