@@ -1,23 +1,31 @@
 """Write report lines as one CSV file with a bare header and every value quoted.
 
-The lines are formatted by Spark in parallel; only the final byte copy into
-the single named file is done by one task, because one file has one writer.
-That task streams its partition in Arrow batches, so it never holds the
-whole report in memory, and it runs on an executor, not on the driver. A
-retried task rewrites the file from the start.
+The lines are formatted by Spark in parallel. On a POSIX path (local disk or
+a shared mount) the file is also written in parallel: the formatted lines
+are checkpointed (which fixes their partitions and order), every partition
+measures its byte length, the offsets of the partitions are the running sum
+of those lengths (one number per partition), and every task writes its bytes
+at its own offset. A retried task rewrites the same bytes at the same place.
+
+Object stores cannot write at an offset; there the lines are streamed into
+the file by one task, in Arrow batches and on an executor, never through the
+driver.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow.fs as pafs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import columns as C
+from ledgerline.session import checkpoint_root
 
 
 def quoted(c: Column) -> Column:
@@ -48,14 +56,61 @@ def with_header(report: DataFrame) -> DataFrame:
     return header.unionByName(csv_lines(report))
 
 
-def write_single_csv(report: DataFrame, folder: str, file_name: str) -> str:
-    """Write the report as ``folder/file_name``: header first, lines joined by '\\n', none after the last."""
-    header = ",".join(report.columns)
-    target = f"{folder.rstrip('/')}/{file_name}"
-    lines = csv_lines(report).repartition(1)
+def _local_path(target: str, local_master: bool) -> str | None:
+    """The POSIX path of a ``file:`` target (or of a plain path on a local master); None otherwise."""
+    if target.startswith("file://"):
+        return target[len("file://"):]
+    if target.startswith("file:"):
+        return target[len("file:"):]
+    if "://" in target:
+        return None
+    if not local_master:
+        raise ValueError(f"give {target!r} a scheme (file://, hdfs://, s3a://...) on a cluster")
+    return target
+
+
+def _line_bytes(batch: pd.DataFrame) -> int:
+    return int(("\n" + batch["line"]).str.encode("utf-8").str.len().sum()) if len(batch) else 0
+
+
+def _write_at_offsets(lines: DataFrame, header: str, path: str) -> None:
+    checkpoint_root(lines.sparkSession)
+    staged = lines.checkpoint()
+
+    def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(_line_bytes(b) for b in batches)
+        yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "bytes": [total]})
+
+    parts = sorted((r.part, r.bytes) for r in staged.mapInPandas(sizes, "part int, bytes long").collect())
+    head = header.encode("utf-8")
+    offsets, at = {}, len(head)
+    for part, size in parts:
+        offsets[part] = at
+        at += size
+    with open(path, "wb") as f:
+        f.write(head)
+        f.truncate(at)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, path = pafs.FileSystem.from_uri(target if "://" in target else f"file://{target}")
+        part = TaskContext.get().partitionId()
+        at = offsets[part]
+        fd = os.open(path, os.O_WRONLY)
+        try:
+            for batch in batches:
+                if len(batch):
+                    data = "".join("\n" + batch["line"]).encode("utf-8")
+                    os.pwrite(fd, data, at)
+                    at += len(data)
+        finally:
+            os.close(fd)
+        yield pd.DataFrame({"part": [part], "bytes": [at - offsets[part]]})
+
+    staged.mapInPandas(write, "part int, bytes long").collect()
+
+
+def _write_one_stream(lines: DataFrame, header: str, target: str) -> None:
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, path = pafs.FileSystem.from_uri(target)
         written = 0
         with fs.open_output_stream(path) as out:
             out.write(header.encode("utf-8"))
@@ -65,5 +120,17 @@ def write_single_csv(report: DataFrame, folder: str, file_name: str) -> str:
                     written += len(batch)
         yield pd.DataFrame({"rows": [written]})
 
-    lines.mapInPandas(write, "rows long").collect()
+    lines.repartition(1).mapInPandas(write, "rows long").collect()
+
+
+def write_single_csv(report: DataFrame, folder: str, file_name: str) -> str:
+    """Write the report as ``folder/file_name``: header first, lines joined by '\\n', none after the last."""
+    header = ",".join(report.columns)
+    target = f"{folder.rstrip('/')}/{file_name}"
+    lines = csv_lines(report)
+    local = _local_path(target, report.sparkSession.sparkContext.master.startswith("local"))
+    if local is not None:
+        _write_at_offsets(lines, header, local)
+    else:
+        _write_one_stream(lines, header, target)
     return target

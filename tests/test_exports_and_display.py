@@ -94,3 +94,22 @@ def test_supplier_rates_text(spark):
     assert rows["r2"].validity == "— → Jan 2, 2026" and rows["r2"].expired and rows["r2"].has_file
     assert rows["r2"].rate_type_text == "ad hoc"
     assert rows["r3"].validity == "—"
+
+
+def test_single_stream_writer_matches_offset_writer(spark, sf001, tmp_path):
+    from ledgerline.sinks.csv_report import _write_one_stream, csv_lines, write_single_csv
+
+    report = reports.custom_report(read_books(spark, sf001), "receivables").repartition(5)
+    parallel = write_single_csv(report, str(tmp_path), "a.csv")
+    _write_one_stream(csv_lines(report), ",".join(report.columns), f"file://{tmp_path}/b.csv")
+    a = open(parallel, encoding="utf-8").read().split("\n")
+    b = open(tmp_path / "b.csv", encoding="utf-8").read().split("\n")
+    assert a[0] == b[0] and sorted(a[1:]) == sorted(b[1:]) and len(a) == report.count() + 1
+
+
+def test_empty_report_is_header_only(spark, tmp_path):
+    from ledgerline.sinks.csv_report import write_single_csv
+
+    df = spark.createDataFrame([], "a string, b decimal(14,2)")
+    path = write_single_csv(df, str(tmp_path), "empty.csv")
+    assert open(path, encoding="utf-8").read() == "a,b"
