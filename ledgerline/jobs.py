@@ -102,6 +102,7 @@ policy_write_uploads = on_books(documents.policy_write_uploads)
 check_documents = on_books(documents.check_documents)
 document_display_rows = on_books(documents.document_display_rows)
 storage_usage = on_books(documents.storage_usage)
+batch_file_lists = on_books(documents.batch_file_lists)
 
 report_payables = on_books(reports.report_payables)
 report_receivables = on_books(reports.report_receivables)
@@ -114,6 +115,7 @@ check_foreign_keys = on_books(quality.check_foreign_keys)
 check_code_lists = on_books(quality.check_code_lists)
 check_payment_rows = on_books(quality.check_payment_rows)
 check_payment_over_balance = on_books(quality.check_payment_over_balance)
+check_not_null = on_books(quality.check_not_null)
 
 
 # Jobs that write: each run writes below a new folder under the session's

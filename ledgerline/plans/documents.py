@@ -102,6 +102,21 @@ def register_documents(books: Books) -> tuple[DataFrame, DataFrame]:
     return rows, refused
 
 
+def batch_file_lists(books: Books) -> DataFrame:
+    """Per upload batch: its files as 'name (x.xx MB), ...' in file order, and the file count.
+
+    Batches hold a handful of files, so the list of one batch is gathered
+    into one row; the gathering is a partial aggregate per batch.
+    """
+    u = books.uploads
+    item = F.struct(F.col("file_index"),
+                    F.concat(F.col("file_name"), F.lit(" ("), C.megabytes_text("size_bytes"), F.lit(")")).alias("t"))
+    return (u.groupBy("batch_id")
+             .agg(F.array_sort(F.collect_list(item)).alias("_items"), F.count(F.lit(1)).alias("files"))
+             .select("batch_id", F.array_join(F.transform("_items", lambda x: x["t"]), ", ").alias("files_text"),
+                     "files"))
+
+
 def library_rows(registered: DataFrame) -> DataFrame:
     """Registered uploads in the column layout of the document table."""
     return registered.select(*SCHEMAS["fin_documents"].fieldNames())

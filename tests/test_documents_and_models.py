@@ -127,3 +127,10 @@ def test_approximate_reports_within_bounds(spark, sf001):
             target = math.ceil(quantile * n)
             positions = [i + 1 for i, v in enumerate(values) if v == got_v]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
+
+
+def test_batch_file_lists(spark):
+    books = books_from_frames(spark, uploads=_uploads(spark))
+    got = {r.batch_id: (r.files_text, r.files) for r in documents.batch_file_lists(books).collect()}
+    assert got["b1"] == ("PAX_hotel list.xlsx (0.00 MB), Rooms (v2) é.pdf (57.22 MB), budget.xlsx (0.00 MB)", 3)
+    assert got["b4"][1] == 2
