@@ -131,16 +131,27 @@ def late_payment_risk_model(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> t
     checkpoint_root(books.spark)
     feats = invoice_features(books).checkpoint()
     labelled = feats.filter(F.col("label").isNotNull())
-    assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features", handleInvalid="keep")
-    lr = LogisticRegression(maxIter=50, regParam=0.01, standardization=True)
-    model = Pipeline(stages=[assembler, lr]).fit(labelled.filter(~_is_holdout()))
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(
-        model.transform(labelled.filter(_is_holdout())))
-    quality = labelled.sparkSession.createDataFrame([(float(auc),)], "holdout_auc double")
+    hold = _is_holdout()
+    n = labelled.agg(*[F.count_if(h & (F.col("label") == v)).alias(f"{name}{int(v)}")
+                       for name, h in (("train", ~hold), ("hold", hold)) for v in (0.0, 1.0)]).first()
     open_rows = feats.filter(F.col("status").isin("open", "partial"))
-    scored = model.transform(open_rows)
-    p = vector_to_array("probability")[1].cast("double")
-    band = F.when(p >= 0.66, F.lit("high")).when(p >= 0.33, F.lit("medium")).otherwise(F.lit("low"))
+    if min(n.train0, n.train1) == 0:
+        # One class only (or no history): the late share seen so far is the best estimate.
+        share = n.train1 / (n.train0 + n.train1) if n.train0 + n.train1 else None
+        quality = books.spark.createDataFrame([(None,)], "holdout_auc double")
+        scored, p = open_rows, F.lit(share).cast("double")
+    else:
+        assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features", handleInvalid="keep")
+        lr = LogisticRegression(maxIter=50, regParam=0.01, standardization=True)
+        model = Pipeline(stages=[assembler, lr]).fit(labelled.filter(~hold))
+        auc = None
+        if min(n.hold0, n.hold1) > 0:
+            auc = float(BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(
+                model.transform(labelled.filter(hold))))
+        quality = books.spark.createDataFrame([(auc,)], "holdout_auc double")
+        scored, p = model.transform(open_rows), vector_to_array("probability")[1].cast("double")
+    band = (F.when(p.isNull(), F.lit(None).cast("string")).when(p >= 0.66, F.lit("high"))
+            .when(p >= 0.33, F.lit("medium")).otherwise(F.lit("low")))
     overdue = F.col("due_date") < C.as_date(as_of)
     scores = scored.select("id", "client_id", "due_date", F.col("balance_after").alias("balance"),
                            overdue.alias("overdue"), p.alias("late_probability"), band.alias("risk_band"))

@@ -69,16 +69,17 @@ def _local_path(target: str, local_master: bool) -> str | None:
     return target
 
 
-def _line_bytes(batch: pd.DataFrame) -> int:
-    return int(("\n" + batch["line"]).str.encode("utf-8").str.len().sum()) if len(batch) else 0
-
-
 def _write_at_offsets(lines: DataFrame, header: str, path: str) -> None:
     checkpoint_root(lines.sparkSession)
     staged = lines.checkpoint()
 
+    # The task functions below refer only to installed modules, so executors
+    # need nothing but pandas and pyspark to run them.
     def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = sum(_line_bytes(b) for b in batches)
+        total = 0
+        for b in batches:
+            if len(b):
+                total += int(("\n" + b["line"]).str.encode("utf-8").str.len().sum())
         yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "bytes": [total]})
 
     parts = sorted((r.part, r.bytes) for r in staged.mapInPandas(sizes, "part int, bytes long").collect())
