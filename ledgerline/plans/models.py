@@ -9,13 +9,14 @@ except the fitted model's coefficients.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import codes
@@ -30,6 +31,19 @@ from ledgerline.sources.tables import Books
 HOLDOUT_DIGIT = "f"
 
 
+def saved_model(model: PipelineModel) -> PipelineModel:
+    """The fitted pipeline written below the checkpoint folder and read back.
+
+    A model fresh from ``fit`` keeps its training summary, which refers to
+    the session; the saved and reloaded model carries only its parameters
+    and coefficients, so scoring tasks ship nothing else.
+    """
+    spark = SparkSession.getActiveSession()
+    path = f"{checkpoint_root(spark).rstrip('/')}/ledgerline-models/{uuid.uuid4().hex}"
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def _is_holdout(id_col: str = "id") -> F.Column:
     return F.lower(F.substring(F.col(id_col), -1, 1)) == HOLDOUT_DIGIT
 
@@ -53,7 +67,7 @@ def file_name_pipeline() -> Pipeline:
 def train_document_model(books: Books) -> PipelineModel:
     """Fit on library documents outside the hold-out (ids ending in 'f')."""
     train = books.documents.filter(~_is_holdout()).select("file_name", "category")
-    return file_name_pipeline().fit(train)
+    return saved_model(file_name_pipeline().fit(train))
 
 
 def _predicted_labels(model: PipelineModel, scored: DataFrame) -> DataFrame:
@@ -143,7 +157,7 @@ def late_payment_risk_model(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> t
     else:
         assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features", handleInvalid="keep")
         lr = LogisticRegression(maxIter=50, regParam=0.01, standardization=True)
-        model = Pipeline(stages=[assembler, lr]).fit(labelled.filter(~hold))
+        model = saved_model(Pipeline(stages=[assembler, lr]).fit(labelled.filter(~hold)))
         auc = None
         if min(n.hold0, n.hold1) > 0:
             auc = float(BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(
