@@ -244,3 +244,23 @@ def first_word(x: str | Column) -> Column:
 def path_prefix(path: str | Column) -> Column:
     """The first folder of a storage path (the whole path when it has no '/')."""
     return F.split_part(col(path), F.lit("/"), F.lit(1))
+
+
+def tour_label(code: str | Column, title: str | Column) -> Column:
+    """'code — title' of a tour."""
+    return F.concat_ws(" — ", col(code), col(title))
+
+
+def pct_text(x: str | Column) -> Column:
+    """A percentage with one decimal and '%' (e.g. '12.5%'); '—' when missing."""
+    return F.coalesce(F.concat(F.format_number(col(x), 1), F.lit("%")), F.lit(DASH))
+
+
+def sensitivity_of(category: str | Column) -> Column:
+    """Manifests are restricted; every other document is internal."""
+    return F.when(col(category) == "manifest", F.lit("restricted")).otherwise(F.lit("internal"))
+
+
+def with_headings(df):
+    """The DataFrame with '_' in every column name replaced by a space, as report headings show."""
+    return df.toDF(*[c.replace("_", " ") for c in df.columns])

@@ -84,7 +84,7 @@ def register_documents(books: Books) -> tuple[DataFrame, DataFrame]:
                        F.when(too_big, F.lit("too_large")).otherwise(F.lit("not_manager")).alias("reason")))
     ok = u.filter(~too_big & ~not_manager)
     category = F.coalesce(F.col("_batch_category"), F.col("_first_guess"))
-    sensitivity = F.when(category == "manifest", F.lit("restricted")).otherwise(F.lit("internal"))
+    sensitivity = C.sensitivity_of(category)
     many = F.concat(F.coalesce(F.col("title_input"), F.concat(F.col("_files").cast("string"), F.lit(" files"))),
                     F.lit(" — "), F.col("file_name"))
     title = F.when(F.col("_files") == 1,
