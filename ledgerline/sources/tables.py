@@ -97,9 +97,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table, projecting its declared columns in declared order."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*SCHEMAS[name].fieldNames())
+    """Read one table with its declared schema (no schema inference from file footers).
+
+    Columns are matched by name; a stored type that does not fit the
+    declared one fails the read. ``ingest_finance_tables`` checks the stored
+    schemas explicitly.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 @dataclass
