@@ -2,7 +2,7 @@
 
 The log is delivered with whole rows repeated (same id, same values), so
 every report that counts or sums payments first keeps each id once. The
-de-duplication is an aggregate on ``id``: Spark removes repeats map-side
+de-duplication is a whole-row hash aggregate: Spark removes repeats map-side
 before the shuffle, so only distinct rows cross the network.
 """
 
@@ -15,17 +15,30 @@ from ledgerline.functions import columns as C
 from ledgerline.sources.tables import Books
 
 
-def unique_payments(payments: DataFrame) -> DataFrame:
-    """Each payment id once (rows sharing an id are identical copies)."""
-    return payments.dropDuplicates(["id"])
+def unique_payments(payments: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each payment id once, with the given columns (all when None; ``id`` always kept).
+
+    Rows sharing an id are identical copies, so a ``distinct`` over the
+    needed columns is exact. It runs as a hash aggregate with map-side
+    combining, and projecting first lets the scan read only those columns;
+    ``dropDuplicates(["id"])`` would carry the other columns with ``first``
+    and fall back to a sort-based aggregate.
+    """
+    if columns is not None:
+        payments = payments.select("id", *[c for c in columns if c != "id"])
+    return payments.distinct()
+
+
+TARGET_COLUMNS = ["id", "payable_id", "receivable_id", "amount", "paid_on"]
 
 
-def valid_payments(payments: DataFrame) -> DataFrame:
+def valid_payments(payments: DataFrame, columns: list[str] | None = TARGET_COLUMNS) -> DataFrame:
     """Each id once, positive amount, exactly one of payable_id and receivable_id set.
 
     The filter runs before the de-duplication, so invalid rows never shuffle.
+    By default only the columns that identify and size a payment are kept.
     """
-    return unique_payments(payments.filter(C.valid_payment()))
+    return unique_payments(payments.filter(C.valid_payment()), columns)
 
 
 def payable_payments(books: Books, bill_columns: list[str]) -> DataFrame:

@@ -133,8 +133,8 @@ def _refusals(batch: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
 
 
 def _append_once(existing: DataFrame, accepted: DataFrame, key: str = "id") -> DataFrame:
-    """Existing rows unchanged, plus accepted rows whose key is not yet present (each once)."""
-    new = accepted.dropDuplicates([key]).join(existing.select(key), key, "left_anti")
+    """Existing rows unchanged, plus the accepted rows whose key is not yet present."""
+    new = accepted.join(existing.select(key), key, "left_anti")
     return existing.unionByName(new.select(*existing.columns))
 
 

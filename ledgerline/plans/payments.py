@@ -21,7 +21,7 @@ from ledgerline.sources.tables import Books
 
 def payments_stats(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
     """Per direction ('out', 'in'): totals, counts, this month's figures, methods, latest date."""
-    pay = P.unique_payments(books.payments)
+    pay = P.unique_payments(books.payments, ["direction", "amount", "paid_on", "method"])
     month = F.trunc(F.col("paid_on"), "month") == F.trunc(C.as_date(as_of), "month")
     aggs = []
     for d in codes.DIRECTIONS:
@@ -44,7 +44,8 @@ def payments_stats(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
 
 def payments_list(books: Books, direction: str = "out") -> DataFrame:
     """Payments of one direction as stored, each id once, newest payment date first."""
-    pay = P.unique_payments(books.payments.filter(F.col("direction") == direction))
+    pay = P.unique_payments(books.payments.filter(F.col("direction") == direction),
+                            ["paid_on", "method", "reference", "amount", "payable_id", "receivable_id"])
     return (pay.select("id", "paid_on", "method", "reference", "amount", "payable_id", "receivable_id")
                .orderBy(F.col("paid_on").desc_nulls_first(), F.col("id").asc()))
 
@@ -55,7 +56,7 @@ def payment_ledger_recent(books: Books, rows: int = 300) -> DataFrame:
     The limit is the feature here; Spark plans it as a top-k that keeps only
     ``rows`` candidates per task before the final merge.
     """
-    pay = P.unique_payments(books.payments)
+    pay = P.unique_payments(books.payments, ["paid_on", "direction", "method", "reference", "amount"])
     label = F.when(F.col("direction") == "out", F.lit("Paid out")).otherwise(F.lit("Received"))
     return (pay.select("id", "paid_on", "direction", label.alias("direction_label"), "method",
                        "reference", "amount")
