@@ -106,6 +106,16 @@ def _totals_writer(run: StreamRun, payables: DataFrame | None, receivables: Data
     return write
 
 
+TOTALS_SCHEMA = "side string, target_id string, applied decimal(18,2), payment_count long"
+DAILY_SCHEMA = "paid_on date, direction string, payment_count long, total decimal(18,2)"
+QUARANTINE_SCHEMA = "id string, rule string"
+
+
+def _seed(spark: SparkSession, folder: str, schema: str) -> None:
+    """An empty batch -1 so the output folder exists before the first micro-batch."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{folder}/batch_id=-1")
+
+
 def latest_rows(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> DataFrame:
     """Per key, the values written by the highest batch id (the current running totals)."""
     df = spark.read.parquet(folder)
@@ -174,12 +184,13 @@ def current_daily(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 
 def current_quarantine(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return spark.read.parquet(run.path("quarantine")).select("id", "rule")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(run.path("quarantine")).select("id", "rule")
 
 
 def run_balance_stream(spark: SparkSession, source: str, payables: DataFrame, receivables: DataFrame,
                        run: StreamRun, max_files: int | None = None) -> DataFrame:
     """Consume what the log holds now (balances and quarantine); return the current balances."""
+    _seed(spark, run.path("totals"), TOTALS_SCHEMA)
     _run(start_balance_stream(read_payment_stream(spark, source, max_files), run,
                               payables=payables, receivables=receivables))
     _run(start_quarantine_stream(read_payment_stream(spark, source, max_files), payables, receivables, run))
@@ -187,6 +198,7 @@ def run_balance_stream(spark: SparkSession, source: str, payables: DataFrame, re
 
 
 def run_daily_stream(spark: SparkSession, source: str, run: StreamRun, max_files: int | None = None) -> DataFrame:
+    _seed(spark, run.path("daily"), DAILY_SCHEMA)
     _run(start_daily_stream(read_payment_stream(spark, source, max_files), run))
     return current_daily(spark, run)
 

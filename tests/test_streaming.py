@@ -78,3 +78,15 @@ def test_quarantine_stream_no_duplicates_after_replay(spark, sf001, log_parts, t
     assert len(rows) == len(set(map(tuple, rows)))
     _, bad = duck(quality.CHECK_PAYMENT_ROWS_SQL, sf001)
     assert len(rows) == len(bad)
+
+
+def test_streams_on_an_empty_log(spark, sf0001, tmp_path):
+    books = read_books(spark, sf0001)
+    land = tmp_path / "empty"
+    land.mkdir()
+    run = streams.StreamRun(str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    balances = streams.run_balance_stream(spark, str(land), books.payables, books.receivables, run)
+    assert balances.filter("payment_count > 0").count() == 0
+    assert balances.count() == books.payables.count() + books.receivables.count()
+    assert streams.run_daily_stream(spark, str(land), run).count() == 0
+    assert streams.current_quarantine(spark, run).count() == 0
