@@ -48,7 +48,7 @@ def _is_holdout(id_col: str = "id") -> F.Column:
     return F.lower(F.substring(F.col(id_col), -1, 1)) == HOLDOUT_DIGIT
 
 
-def file_name_pipeline() -> Pipeline:
+def file_name_classifier() -> Pipeline:
     """Words and character trigrams of the lower-cased file name, hashed, into naive Bayes."""
     return Pipeline(stages=[
         SQLTransformer(statement="SELECT *, lower(file_name) AS _text FROM __THIS__"),
@@ -67,7 +67,7 @@ def file_name_pipeline() -> Pipeline:
 def train_document_model(books: Books) -> PipelineModel:
     """Fit on library documents outside the hold-out (ids ending in 'f')."""
     train = books.documents.filter(~_is_holdout()).select("file_name", "category")
-    return saved_model(file_name_pipeline().fit(train))
+    return saved_model(file_name_classifier().fit(train))
 
 
 def _predicted_labels(model: PipelineModel, scored: DataFrame) -> DataFrame:
