@@ -34,9 +34,10 @@ HOLDOUT_DIGIT = "f"
 def saved_model(model: PipelineModel) -> PipelineModel:
     """The fitted pipeline written below the checkpoint folder and read back.
 
-    A model fresh from ``fit`` keeps its training summary, which refers to
-    the session; the saved and reloaded model carries only its parameters
-    and coefficients, so scoring tasks ship nothing else.
+    A logistic regression model fresh from ``fit`` keeps its training
+    summary, which refers to the session; the saved and reloaded model
+    carries only its parameters and coefficients, so scoring tasks ship
+    nothing else. (Naive Bayes keeps no summary and needs no round trip.)
     """
     spark = SparkSession.getActiveSession()
     path = f"{checkpoint_root(spark).rstrip('/')}/ledgerline-models/{uuid.uuid4().hex}"
@@ -67,7 +68,7 @@ def file_name_classifier() -> Pipeline:
 def train_document_model(books: Books) -> PipelineModel:
     """Fit on library documents outside the hold-out (ids ending in 'f')."""
     train = books.documents.filter(~_is_holdout()).select("file_name", "category")
-    return saved_model(file_name_classifier().fit(train))
+    return file_name_classifier().fit(train)
 
 
 def _predicted_labels(model: PipelineModel, scored: DataFrame) -> DataFrame:

@@ -189,11 +189,17 @@ def current_quarantine(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 def run_balance_stream(spark: SparkSession, source: str, payables: DataFrame, receivables: DataFrame,
                        run: StreamRun, max_files: int | None = None) -> DataFrame:
-    """Consume what the log holds now (balances and quarantine); return the current balances."""
+    """Consume what the log holds now; return the current balances.
+
+    The balance stream and the quarantine stream run side by side over the
+    same source, each with its own checkpoint.
+    """
     _seed(spark, run.path("totals"), TOTALS_SCHEMA)
-    _run(start_balance_stream(read_payment_stream(spark, source, max_files), run,
-                              payables=payables, receivables=receivables))
-    _run(start_quarantine_stream(read_payment_stream(spark, source, max_files), payables, receivables, run))
+    balances = start_balance_stream(read_payment_stream(spark, source, max_files), run,
+                                    payables=payables, receivables=receivables)
+    quarantine = start_quarantine_stream(read_payment_stream(spark, source, max_files), payables, receivables, run)
+    _run(balances)
+    _run(quarantine)
     return current_balances(spark, payables, receivables, run)
 
 
