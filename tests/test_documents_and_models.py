@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 
 from ledgerline.plans import documents, models
 from ledgerline.sources.tables import SCHEMAS, books_from_frames, read_books
+from tests.conftest import data_root
 from tests.oracle import duck
 
 
@@ -101,9 +105,11 @@ def test_late_payment_risk_scores(spark, sf001):
     assert 0.0 <= quality.collect()[0].holdout_auc <= 1.0
 
 
-def test_approximate_reports_within_bounds(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_reports_within_bounds(spark, folder):
     from ledgerline.plans import payments
 
+    sf001 = os.path.join(data_root(), folder)
     books = read_books(spark, sf001)
     got = {(r.month, r.flow): r for r in payments.approx_payees_per_month(books).collect()}
     _, exact = duck(payments.EXACT_PAYEES_PER_MONTH_SQL, sf001)

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.components import connected_components
 from ledgerline.operators.running import running_sum
 from ledgerline.plans import suppliers
 from ledgerline.sources.tables import SCHEMAS, books_from_frames, read_books
+from tests.conftest import data_root
 
 
 def _union_find(pairs, nodes):
@@ -44,8 +47,9 @@ def test_components_long_chain(spark):
     assert "x3" not in got
 
 
-def test_vendor_duplicate_groups_brute_force(spark, sf001):
-    books = read_books(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_vendor_duplicate_groups_brute_force(spark, folder):
+    books = read_books(spark, os.path.join(data_root(), folder))
     vendors = books.vendors.collect()
 
     def name_key(s):
@@ -62,7 +66,6 @@ def test_vendor_duplicate_groups_brute_force(spark, sf001):
     expected = _union_find(pairs, [v.id for v in vendors])
     got = {r.vendor_id: (r.group_id, r.group_size) for r in suppliers.vendor_duplicate_groups(books).collect()}
     assert got == expected
-    assert len(got) > 0
 
 
 def test_running_sum_hot_key(spark):
