@@ -106,7 +106,7 @@ def invoice_features(books: Books) -> DataFrame:
     that the log settles is history, labelled late when its last valid
     payment came after the due date; invoices still open or partial after
     the log are the ones to score. The client's late share is taken from the
-    labelled invoices of the same client.
+    client's other labelled training invoices.
     """
     r = books.receivables.filter(F.col("due_date").isNotNull())
     after = (apply_payments(books.payables, r, books.payments).filter(F.col("side") == "receivable")
@@ -118,16 +118,22 @@ def invoice_features(books: Books) -> DataFrame:
           .join(last, r["id"] == last["_rid"], "left"))
     labelled = (F.col("status_after") == "settled") & F.col("last_paid_on").isNotNull()
     j = j.withColumn("label", F.when(labelled, (F.col("last_paid_on") > F.col("due_date")).cast("double")))
-    client = (j.filter(F.col("label").isNotNull()).groupBy(F.col("client_id").alias("_cid"))
-               .agg(F.avg("label").alias("client_late_share"), F.count(F.lit(1)).alias("client_history")))
+    # Client history comes from training rows only; a training row leaves
+    # itself out, so no row sees its own label and the hold-out stays unseen.
+    train = F.col("label").isNotNull() & ~_is_holdout()
+    client = (j.filter(train).groupBy(F.col("client_id").alias("_cid"))
+               .agg(F.sum("label").alias("_late"), F.count(F.lit(1)).alias("_n")))
     j = j.join(client, j["client_id"] == client["_cid"], "left")
+    own = F.when(train, F.col("label")).otherwise(F.lit(0.0))
+    seen = F.coalesce(F.col("_n"), F.lit(0)) - F.when(train, F.lit(1)).otherwise(F.lit(0))
+    share = F.when(seen > 0, (F.coalesce(F.col("_late"), F.lit(0.0)) - own) / seen).otherwise(F.lit(0.5))
     return j.select(
         "id", "client_id", "due_date", F.col("status_after").alias("status"), "balance_after", "label",
         F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0))).alias("log_amount"),
         F.datediff("due_date", "invoice_date").cast("double").alias("terms_days"),
         (F.coalesce(F.col("invoice_type"), F.lit("client")) == "visa").cast("double").alias("is_visa"),
-        F.coalesce(F.col("client_late_share"), F.lit(0.5)).alias("client_late_share"),
-        F.log1p(F.coalesce(F.col("client_history"), F.lit(0)).cast("double")).alias("client_history"),
+        share.cast("double").alias("client_late_share"),
+        F.log1p(seen.cast("double")).alias("client_history"),
         F.month("due_date").cast("double").alias("due_month"))
 
 
