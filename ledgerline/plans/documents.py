@@ -277,3 +277,18 @@ WITH me AS (SELECT min(role) AS role FROM {_ROLES} WHERE role = 'admin')
 SELECT d.* FROM fin_documents d, me
 WHERE NOT (coalesce(me.role IN ('manager', 'admin'), false) AND coalesce(d.size_bytes > 52428800, false))
 """
+
+DOCUMENT_DISPLAY_ROWS_SQL = """
+SELECT id, title,
+       CASE category WHEN 'manifest' THEN 'Passenger manifest' WHEN 'hotel_rates' THEN 'Hotel rates / masterlist'
+         WHEN 'budget' THEN 'Budget sheet' WHEN 'invoice' THEN 'Supplier invoice' WHEN 'airline' THEN 'Airline booking'
+         WHEN 'transport' THEN 'Transport / transfers' WHEN 'tracker' THEN 'Tracker' WHEN 'other' THEN 'Other'
+         ELSE category END AS category_label,
+       coalesce(nullif(period, ''), '—') AS period_text,
+       CASE WHEN sensitivity = 'restricted' THEN 'Restricted' ELSE 'Internal' END AS access,
+       CASE WHEN size_bytes IS NULL OR size_bytes = 0 THEN '—'
+            ELSE CAST((size_bytes * 100 + 524288) // 1048576 // 100 AS VARCHAR) || '.' ||
+                 lpad(CAST((size_bytes * 100 + 524288) // 1048576 % 100 AS VARCHAR), 2, '0') || ' MB' END AS size_text,
+       strftime(CAST(timezone('UTC', created_at) AS DATE), '%b %-d, %Y') AS added
+FROM fin_documents
+"""

@@ -319,3 +319,14 @@ g AS (SELECT vendor_id, invoice_key, amount, count(*) AS group_rows, min(id) AS
 SELECT k.id, k.vendor_id, k.invoice_key, k.amount, g.group_rows, g.first_id
 FROM k JOIN g USING (vendor_id, invoice_key, amount)
 """
+
+SUPPLIER_RATES_SQL = f"""
+WITH k AS ({RATE_CONTRACTS_SQL})
+SELECT id, vendor_id, title, regexp_replace(rate_type, '^([^_]*)_', '\\1 ') AS rate_type_text,
+       CASE WHEN valid_from IS NULL AND valid_to IS NULL THEN '—'
+            ELSE coalesce(strftime(valid_from, '%b %-d, %Y'), '—') || ' → ' || coalesce(strftime(valid_to, '%b %-d, %Y'), 'open')
+       END AS validity,
+       valid_to, coalesce(valid_to < DATE '2026-07-01', false) AS expired, rate_detail, url,
+       storage_path IS NOT NULL AS has_file
+FROM k
+"""
