@@ -292,3 +292,14 @@ SELECT id, title,
        strftime(CAST(timezone('UTC', created_at) AS DATE), '%b %-d, %Y') AS added
 FROM fin_documents
 """
+
+BATCH_FILE_LISTS_SQL = """
+SELECT batch_id,
+       string_agg(file_name || ' (' ||
+                  CASE WHEN size_bytes IS NULL OR size_bytes = 0 THEN '—'
+                       ELSE CAST((size_bytes * 100 + 524288) // 1048576 // 100 AS VARCHAR) || '.' ||
+                            lpad(CAST((size_bytes * 100 + 524288) // 1048576 % 100 AS VARCHAR), 2, '0') || ' MB' END
+                  || ')', ', ' ORDER BY file_index) AS files_text,
+       count(*) AS files
+FROM fin_uploads GROUP BY batch_id
+"""

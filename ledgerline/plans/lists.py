@@ -265,3 +265,18 @@ FROM items
 WHERE due_date IS NOT NULL AND due_date < CAST(date_trunc('week', DATE '2026-07-01') AS DATE) + 91
 GROUP BY 1, 2, 3
 """
+
+LEDGER_DISPLAY_ROWS_SQL = f"""
+WITH pa AS ({aging.PAYABLES_AGING_SQL})
+SELECT id,
+       CASE category WHEN 'airline' THEN 'Airline' WHEN 'hotel' THEN 'Hotel' WHEN 'transportation' THEN 'Transportation'
+         WHEN 'admission' THEN 'Admission fee' WHEN 'guide' THEN 'Tour guide' WHEN 'tour' THEN 'Tours'
+         WHEN 'restaurant' THEN 'Restaurants' WHEN 'office_rental' THEN 'Office rental' WHEN 'utilities' THEN 'Utilities'
+         WHEN 'salary' THEN 'Employee salary' WHEN 'office' THEN 'Office expenses' WHEN 'other' THEN 'Other operating'
+         ELSE category END AS category_label,
+       format('{{:,.2f}}', amount) AS amount_text, format('{{:,.2f}}', balance) AS balance_text,
+       coalesce(strftime(due_date, '%b %-d, %Y'), '—') AS due_text,
+       coalesce(nullif(invoice_no, ''), '—') AS reference,
+       CASE WHEN {_OVERDUE} THEN 'Overdue' ELSE status END AS display_status
+FROM pa
+"""
