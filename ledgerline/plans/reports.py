@@ -106,3 +106,23 @@ def page(df: DataFrame, start: int, rows: int) -> DataFrame:
 def preview(df: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of a report for display; the report itself stays whole."""
     return df.limit(rows)
+
+
+def _csv_value_sql(column: str, kind: str) -> str:
+    if kind == "decimal":
+        text = f"regexp_replace(regexp_replace(CAST({column} AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')"
+    elif kind == "date":
+        text = f"strftime({column}, '%Y-%m-%d')"
+    else:
+        text = f"CAST({column} AS VARCHAR)"
+    return f"'\"' || replace(coalesce({text}, ''), '\"', '\"\"') || '\"'"
+
+
+_PAYABLES_EXPORT = [("vendor_name", "text"), ("category", "text"), ("invoice_no", "text"), ("invoice_date", "date"),
+                    ("due_date", "date"), ("amount", "decimal"), ("paid_amount", "decimal"),
+                    ("balance", "decimal"), ("status", "text")]
+
+EXPORT_REPORT_CSV_SQL = (
+    f"SELECT '{','.join(c for c, _ in _PAYABLES_EXPORT)}' AS line\nUNION ALL\n"
+    f"SELECT {' || \',\' || '.join(_csv_value_sql(c, k) for c, k in _PAYABLES_EXPORT)}\n"
+    f"FROM ({REPORT_PAYABLES_SQL})")

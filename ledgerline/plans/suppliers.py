@@ -330,3 +330,22 @@ SELECT id, vendor_id, title, regexp_replace(rate_type, '^([^_]*)_', '\\1 ') AS r
        storage_path IS NOT NULL AS has_file
 FROM k
 """
+
+VENDOR_DUPLICATE_GROUPS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT id AS node, 'n:' || lower(regexp_replace(regexp_replace(name, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS key
+  FROM fin_vendors WHERE name IS NOT NULL
+  UNION ALL
+  SELECT id, 'e:' || lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) FROM fin_vendors
+  WHERE regexp_replace(email, '^\\s+|\\s+$', '', 'g') <> ''
+  UNION ALL
+  SELECT id, 't:' || regexp_replace(tax_id, '^\\s+|\\s+$', '', 'g') FROM fin_vendors
+  WHERE regexp_replace(tax_id, '^\\s+|\\s+$', '', 'g') <> ''),
+edges AS (SELECT DISTINCT a.node AS x, b.node AS y FROM links a JOIN links b ON a.key = b.key AND a.node <> b.node),
+walk(node, label) AS (
+  SELECT DISTINCT x, x FROM edges
+  UNION
+  SELECT e.y, w.label FROM walk w JOIN edges e ON e.x = w.node),
+groups AS (SELECT node, min(label) AS group_id FROM walk GROUP BY node)
+SELECT node AS vendor_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
+"""
