@@ -303,3 +303,37 @@ SELECT batch_id,
        count(*) AS files
 FROM fin_uploads GROUP BY batch_id
 """
+
+REGISTER_DOCUMENTS_SQL = """
+WITH roles AS (SELECT id, CASE WHEN active THEN role END AS role FROM fin_profiles),
+guessed AS (
+  SELECT *, CASE WHEN contains(lower(file_name), 'room_arrangement') OR contains(lower(file_name), 'room arrangement')
+                      OR contains(lower(file_name), 'manifest') OR contains(lower(file_name), 'pax') THEN 'manifest'
+                 WHEN contains(lower(file_name), 'hotel') THEN 'hotel_rates'
+                 WHEN contains(lower(file_name), 'budget') THEN 'budget'
+                 WHEN contains(lower(file_name), 'tracker') THEN 'tracker'
+                 WHEN contains(lower(file_name), 'invoice') OR contains(lower(file_name), 'billing') THEN 'invoice'
+                 WHEN contains(lower(file_name), 'air') OR contains(lower(file_name), 'flight') THEN 'airline'
+                 WHEN contains(lower(file_name), 'bus') OR contains(lower(file_name), 'transfer')
+                      OR contains(lower(file_name), 'coach') THEN 'transport'
+                 ELSE 'other' END AS guess
+  FROM fin_uploads),
+batch AS (SELECT batch_id, count(*) AS files, arg_min(guess, file_index) AS first_guess,
+                 arg_min(category_input, file_index) AS batch_category FROM guessed GROUP BY batch_id),
+ok AS (
+  SELECT g.*, b.files, coalesce(b.batch_category, b.first_guess) AS category
+  FROM guessed g JOIN batch b USING (batch_id) LEFT JOIN roles r ON r.id = g.uploaded_by
+  WHERE NOT (g.size_bytes > 52428800) AND coalesce(r.role IN ('manager', 'admin'), false)),
+h AS (SELECT *, md5(concat_ws(chr(1), 'document', batch_id, CAST(file_index AS VARCHAR))) AS hx,
+             CASE WHEN category = 'manifest' THEN 'restricted' ELSE 'internal' END AS sensitivity FROM ok)
+SELECT batch_id, file_index,
+       substr(hx, 1, 8) || '-' || substr(hx, 9, 4) || '-' || substr(hx, 13, 4) || '-' || substr(hx, 17, 4) || '-' ||
+         substr(hx, 21, 12) AS id,
+       CASE WHEN files = 1 THEN coalesce(title_input, regexp_replace(file_name, '\\.[^.]+$', ''))
+            ELSE coalesce(title_input, CAST(files AS VARCHAR) || ' files') || ' — ' || file_name END AS title,
+       category, sensitivity, tour_id, period, notes,
+       sensitivity || '/' || CAST(epoch_ms(uploaded_at) AS VARCHAR) || '-' || batch_id || '-' ||
+         CAST(file_index AS VARCHAR) || '_' || regexp_replace(file_name, '[^a-zA-Z0-9._-]', '_', 'g') AS storage_path,
+       file_name, nullif(mime_type, '') AS mime_type, size_bytes, uploaded_by, uploaded_at AS created_at
+FROM h
+"""
