@@ -303,6 +303,14 @@ def upsert_vendors(books: Books, changes: DataFrame, run_ts: dt.datetime) -> tup
     return table, refused.select("id", "name", "edited_at")
 
 
+def run_upsert_vendors(books: Books, changes: DataFrame, run_ts: dt.datetime, out_root: str,
+                       run_id: str) -> dict[str, str]:
+    """Apply supplier edits; write the refused rows and the new supplier table version."""
+    table, refused = upsert_vendors(books, changes, run_ts)
+    return {"refused_vendor_edits": write_version(refused, out_root, "refused_vendor_edits", run_id),
+            "fin_vendors": write_version(table, out_root, "fin_vendors", run_id)}
+
+
 def upsert_rate_contracts(books: Books) -> DataFrame:
     """The current rate contract per id, folded from its save history."""
     return rate_contracts(books)
