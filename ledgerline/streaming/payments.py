@@ -25,6 +25,7 @@ state and sink progress are all recovered from the checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions import columns as C
-from ledgerline.plans.ledger import apply_totals
+from ledgerline.plans.ledger import apply_totals, updated_ledger
 from ledgerline.plans.quality import payment_rule_hits
 from ledgerline.sources.tables import SCHEMAS
 
@@ -179,6 +180,20 @@ def current_balances(spark: SparkSession, payables: DataFrame, receivables: Data
     return apply_totals(payables, receivables, totals)
 
 
+def current_ledger_tables(spark: SparkSession, payables: DataFrame, receivables: DataFrame, run: StreamRun,
+                          run_ts: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """The payables and receivables tables as the stream has updated them so far.
+
+    Paid amount and status of every bill or invoice with payments are
+    replaced; ``updated_at`` is stamped with ``run_ts`` when given.
+    """
+    applied = current_balances(spark, payables, receivables, run)
+    return {"fin_payables": updated_ledger(payables, applied, "payable", "paid_amount",
+                                           run_ts if run_ts else F.col("updated_at")),
+            "fin_receivables": updated_ledger(receivables, applied, "receivable", "received_amount",
+                                              run_ts if run_ts else F.col("updated_at"))}
+
+
 def current_daily(spark: SparkSession, run: StreamRun) -> DataFrame:
     return latest_rows(spark, run.path("daily"), ["paid_on", "direction"], ["payment_count", "total"])
 

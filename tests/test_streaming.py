@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -90,3 +91,18 @@ def test_streams_on_an_empty_log(spark, sf0001, tmp_path):
     assert balances.count() == books.payables.count() + books.receivables.count()
     assert streams.run_daily_stream(spark, str(land), run).count() == 0
     assert streams.current_quarantine(spark, run).count() == 0
+
+
+def test_current_ledger_tables_equal_batch(spark, sf0001, tmp_path):
+    from ledgerline.plans.ledger import run_apply_payments
+
+    books = read_books(spark, sf0001)
+    run = streams.StreamRun(str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    streams.run_balance_stream(spark, streams.stream_source(sf0001, "fin_payments"), books.payables,
+                               books.receivables, run)
+    stamp = dt.datetime(2026, 7, 1)
+    tables = streams.current_ledger_tables(spark, books.payables, books.receivables, run, stamp)
+    paths = run_apply_payments(books, str(tmp_path / "batch"), "one", stamp)
+    for name, df in tables.items():
+        batch = spark.read.parquet(paths[name])
+        assert df.exceptAll(batch).count() == 0 and batch.exceptAll(df).count() == 0
