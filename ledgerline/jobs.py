@@ -94,6 +94,7 @@ unbilled_bookings = on_books(bookings.unbilled_bookings)
 bookings_without_valid_rate = on_books(bookings.bookings_without_valid_rate)
 
 vendor_statement = on_books(statements.vendor_statement)
+vendor_statement_by_currency = on_books(statements.vendor_statement_by_currency)
 
 classify_file_names = on_books(documents.classify_file_names)
 document_list = on_books(documents.document_list)
