@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from ledgerline.plans import ledger
-from ledgerline.sources.tables import SCHEMAS, books_from_frames, read_books
+from ledgerline.sources.tables import SCHEMAS, read_books
 
 T0 = dt.datetime(2026, 1, 1)
 money = st.decimals(min_value=Decimal("-5"), max_value=Decimal("50"), places=2)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import columns as C
 from ledgerline.plans import policy
 from ledgerline.sources import lookups
-from ledgerline.sources.tables import SCHEMAS, books_from_frames, read_books
+from ledgerline.sources.tables import SCHEMAS, read_books
 
 
 def _books(spark, sf001):
