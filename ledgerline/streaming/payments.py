@@ -102,7 +102,12 @@ def _totals_writer(run: StreamRun, payables: DataFrame | None, receivables: Data
         batch.write.mode("overwrite").parquet(path)
         if payables is not None and receivables is not None:
             totals = batch.sparkSession.read.parquet(path)
-            changed = apply_totals(payables, receivables, totals).filter(F.col("payment_count") > 0)
+            touched_p = totals.filter(F.col("side") == "payable").select(F.col("target_id").alias("id"))
+            touched_r = totals.filter(F.col("side") == "receivable").select(F.col("target_id").alias("id"))
+            # Only the bills and invoices this batch touched take part in the join.
+            changed = apply_totals(payables.join(touched_p, "id", "left_semi"),
+                                   receivables.join(touched_r, "id", "left_semi"), totals)
+            changed = changed.filter(F.col("payment_count") > 0)
             changed.write.mode("overwrite").parquet(f"{run.path('ledger_changes')}/batch_id={batch_id}")
     return write
 

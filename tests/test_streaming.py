@@ -106,3 +106,15 @@ def test_current_ledger_tables_equal_batch(spark, sf0001, tmp_path):
     for name, df in tables.items():
         batch = spark.read.parquet(paths[name])
         assert df.exceptAll(batch).count() == 0 and batch.exceptAll(df).count() == 0
+
+
+def test_ledger_changes_per_batch(spark, sf001, log_parts, tmp_path):
+    books = read_books(spark, sf001)
+    run = streams.StreamRun(str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    land = _landing(tmp_path, log_parts, 6)
+    final = streams.run_balance_stream(spark, land, books.payables, books.receivables, run, max_files=2)
+    changes = spark.read.parquet(run.path("ledger_changes"))
+    latest = (changes.groupBy("side", "id").agg(F.max_by(F.struct("paid", "status"), "batch_id").alias("v"))
+              .select("side", "id", "v.paid", "v.status"))
+    expected = final.filter("payment_count > 0").select("side", "id", "paid", "status")
+    assert latest.exceptAll(expected).count() == 0 and expected.exceptAll(latest).count() == 0
