@@ -34,7 +34,7 @@ def payables_aging(books: Books, as_of: dt.date = C.DEFAULT_AS_OF, *,
     semi join and the tour lookup is skipped (tour ids are unique, so the
     left join never changes the row set).
     """
-    p = books.payables.filter(F.col("status") != "void")
+    p = books.payables.filter(F.col("status") != "void").alias("p")
     v = books.vendors.select(F.col("id").alias("_vid"), F.col("name").alias("vendor_name"))
     if names:
         out = p.join(v, p["vendor_id"] == v["_vid"], "inner")
@@ -47,7 +47,7 @@ def payables_aging(books: Books, as_of: dt.date = C.DEFAULT_AS_OF, *,
     else:
         out = out.withColumn("tour_code", F.lit(None).cast("string"))
     return out.select(
-        *[p[c] for c in p.columns], "vendor_name", "tour_code",
+        "p.*", "vendor_name", "tour_code",
         (F.col("amount") - F.col("paid_amount")).alias("balance"),
         C.aging_bucket("status", "paid", "due_date", as_of).alias("aging_bucket"))
 
@@ -55,7 +55,7 @@ def payables_aging(books: Books, as_of: dt.date = C.DEFAULT_AS_OF, *,
 def receivables_aging(books: Books, as_of: dt.date = C.DEFAULT_AS_OF, *,
                       names: bool = True, tours: bool = True) -> DataFrame:
     """Every invoice that is not written off and whose client exists, with balance and bucket."""
-    r = books.receivables.filter(F.col("status") != "written_off")
+    r = books.receivables.filter(F.col("status") != "written_off").alias("r")
     c = books.clients.select(F.col("id").alias("_cid"), F.col("name").alias("client_name"))
     if names:
         out = r.join(c, r["client_id"] == c["_cid"], "inner")
@@ -68,7 +68,7 @@ def receivables_aging(books: Books, as_of: dt.date = C.DEFAULT_AS_OF, *,
     else:
         out = out.withColumn("tour_code", F.lit(None).cast("string"))
     return out.select(
-        *[r[x] for x in r.columns], "client_name", "tour_code",
+        "r.*", "client_name", "tour_code",
         (F.col("amount") - F.col("received_amount")).alias("balance"),
         C.aging_bucket("status", "settled", "due_date", as_of).alias("aging_bucket"))
 
