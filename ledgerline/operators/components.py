@@ -1,14 +1,17 @@
-"""Connected components of records that share link keys.
+"""Connected components of linked records, in rounds that grow with the logarithm of a chain's length.
 
 Records are linked when they share any key value (an exact name key, an
-e-mail, a tax id...). Instead of emitting all pairs inside a key group -
-quadratic in the size of the group - each key acts as a hub: records take
-the smallest label seen through any of their keys, keys take the smallest
-label of their records, and the two steps repeat until no label changes.
-A pointer-jumping step (a label takes the label of its label) shortens long
-chains. Every round is a pair of aggregations and joins; the labels are
-checkpointed to the shared checkpoint folder so the lineage stays short and
-a lost executor only recomputes one round.
+e-mail, a tax id...) or by an edge list. Instead of emitting all pairs inside
+a key group - quadratic in the size of the group - each record is linked to
+the smallest record of its key.
+
+Every round, each node takes the smallest of its neighbours as parent and then
+that node's own parent, and the graph is contracted: edges between nodes become
+edges between their parents, and edges inside a parent vanish. A chain at
+least halves per round in whatever order its ids run, and the loop ends when
+no edge is left. The remaining edges and the labels are checkpointed to the
+shared checkpoint folder, so the lineage stays short and a lost executor only
+recomputes one round.
 """
 
 from __future__ import annotations
@@ -19,34 +22,37 @@ from pyspark.sql import functions as F
 from ledgerline.session import checkpoint_root
 
 
-def connected_components(membership: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(membership: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``membership`` has one row per (node, key) link; nodes sharing a key are
     in one component. Nodes without any shared key are left out. Returns
     ``node, label``.
     """
-    spark = membership.sparkSession
-    checkpoint_root(spark)
-    m = membership.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
-    # Keys held by a single node link nothing.
-    shared = m.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    m = m.join(shared, "key", "left_semi").checkpoint()
-    labels = m.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = (m.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel")))
-        via_keys = (m.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("nlabel")))
-        stepped = (labels.join(via_keys, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        # pointer jumping: follow the label's own label once
-        parent = stepped.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (stepped.join(parent, stepped["label"] == parent["_p"], "left")
-                  .select("node", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        new_labels = jumped.checkpoint()
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    m = membership.select(F.col(node).alias("a"), F.col(key).alias("key")).filter("a IS NOT NULL AND key IS NOT NULL")
+    smallest = m.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last")
+    return linked_components(m.join(smallest, "key").select("a", "b"))
+
+
+def linked_components(edges: DataFrame) -> DataFrame:
+    """``node, label`` for every node of the edges ``a, b``; the label is the smallest node of its component."""
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("a", "b").filter("a != b").distinct().checkpoint()
+    labels = None
+    while not edges.isEmpty():
+        both = edges.union(edges.select("b", "a"))
+        parent = both.groupBy("a").agg(F.min("b").alias("b")).select(
+            F.col("a").alias("node"), F.least("a", "b").alias("parent"))
+        above = parent.select(F.col("node").alias("parent"), F.col("parent").alias("label"))
+        moved = parent.join(above, "parent").select("node", "label").checkpoint()
+        labels = moved if labels is None else (
+            labels.withColumnRenamed("label", "old")
+            .join(moved.withColumnRenamed("node", "old"), "old", "left")
+            .select("node", F.coalesce("label", "old").alias("label")).checkpoint())
+        to_a = moved.select(F.col("node").alias("a"), F.col("label").alias("la"))
+        to_b = moved.select(F.col("node").alias("b"), F.col("label").alias("lb"))
+        between = edges.join(to_a, "a").join(to_b, "b").select(F.col("la").alias("a"), F.col("lb").alias("b"))
+        # A label may itself have moved on: keep it linked to where it went.
+        onward = moved.select(F.col("label").alias("a")).distinct().join(to_a, "a").select("a", F.col("la").alias("b"))
+        edges = between.union(onward).filter("a != b").distinct().checkpoint()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("label")) if labels is None else labels
