@@ -57,12 +57,14 @@ def _may_miss(size):
 class _Index:
     """Items by shingle, as sorted arrays."""
 
-    def __init__(self, items: list) -> None:
-        self.ids = [r.id for r in items]
-        self.sizes = np.array([len(r.shingles) for r in items], np.int64)
-        owner = np.repeat(np.arange(len(items)), self.sizes)
-        values = np.array([v for r in items for v in r.shingles], np.int64)
-        kept = np.concatenate([np.arange(len(r.shingles)) <= r.may_miss for r in items] or [np.zeros(0, bool)])
+    def __init__(self, items: pa.Table) -> None:
+        self.ids = items.column("id").combine_chunks()
+        shingles = items.column("shingles").combine_chunks()
+        self.sizes = shingles.value_lengths().to_numpy()
+        values = shingles.flatten().to_numpy()
+        owner = np.repeat(np.arange(len(self.ids)), self.sizes)
+        place = np.arange(len(values)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        kept = place <= items.column("may_miss").to_numpy()[owner]
         order = np.argsort(values, kind="stable")
         self.values, self.owner, self.kept = values[order], owner[order], kept[order]
         self.slots = np.zeros(_SLOTS, bool)
@@ -100,7 +102,7 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", i
     kinds = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(found.dtypes)['id']}"
     if (found.agg(F.sum(F.size("shingles"))).first()[0] or 0) > index_limit:
         return _contained_by_join(docs, found)
-    index = docs.sparkSession.sparkContext.broadcast(_Index(found.collect()))
+    index = docs.sparkSession.sparkContext.broadcast(_Index(found.toArrow()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _sets(batches):
@@ -110,7 +112,7 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", i
             share = np.array(shared, float) / index.value.sizes[np.array(numbers, int)]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0).take(pa.array(rows, pa.int64())),
-                "item_id": [index.value.ids[i] for i in numbers], "shared": pa.array(shared, pa.int64()),
+                "item_id": index.value.ids.take(pa.array(numbers, pa.int64())), "shared": pa.array(shared, pa.int64()),
                 "containment": pa.array(share, pa.float64())})
 
     return docs.mapInArrow(search, kinds + ", shared bigint, containment double")
