@@ -70,10 +70,10 @@ def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fre
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), text_digest(F.col(text)).alias("digest")).checkpoint()
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id")
-    known = _frequent_groups(rows.withColumn("place", place), frequent).select(
-        F.col("digest").alias("_digest"), F.col("first.doc_id").alias("_first"))
-    marked = docs.withColumn("_digest", text_digest(F.col(text))).join(F.broadcast(known), "_digest", "left")
-    copy = F.col("_first").isNotNull() & ~F.col(doc_id).eqNullSafe(F.col("_first"))
-    order = Window.partitionBy("_digest").orderBy(F.col(doc_id).asc_nulls_last())
-    return (marked.filter(~copy).withColumn("_rank", F.row_number().over(order)).filter("_rank = 1")
-            .select(*[docs[c] for c in docs.columns]))
+    known = _frequent_groups(rows.withColumn("place", place), frequent).select("digest", "first.doc_id")
+    whole = docs.select(F.struct("*").alias("row"), text_digest(F.col(text)).alias("digest"))
+    marked = whole.join(F.broadcast(known), "digest", "left")
+    row_id = F.col("row").getField(doc_id)
+    copy = F.col("doc_id").isNotNull() & ~row_id.eqNullSafe(F.col("doc_id"))
+    order = Window.partitionBy("digest").orderBy(row_id.asc_nulls_last())
+    return marked.filter(~copy).withColumn("rank", F.row_number().over(order)).filter("rank = 1").select("row.*")

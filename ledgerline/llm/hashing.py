@@ -58,7 +58,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
     known = _powers.get(base)
     if known is None or len(known) < n:
@@ -83,8 +83,8 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     first = np.flatnonzero(solid & ~joined[:-1])
     last = np.flatnonzero(solid & ~joined[1:]) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER[data] + np.uint64(1)) * _power(_BASE, len(data)), out=sums[1:])
-    hashes = (sums[last] - sums[first]) * _power(pow(_BASE, -1, 1 << 64), len(data))[first]
+    np.cumsum((_LOWER[data] + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
+    hashes = (sums[last] - sums[first]) * powers(pow(_BASE, -1, 1 << 64), len(data))[first]
     return mix(hashes), np.searchsorted(first, edges)
 
 

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (contamination, exact_duplicates, language, licenses, near_duplicates, packing, secrets,
-                            shards, toxicity)
+from ledgerline.llm import (contamination, exact_duplicates, language, licenses, near_duplicates, packing,
+                            repeated_passages, secrets, shards, toxicity)
 
 TOXIC_FROM = 0.5
 
@@ -62,9 +62,10 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Machine:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic; labels of held-out ids are not learned from."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = toxicity.score(docs, toxicity_model(docs, table(spark, data_dir, "labels")))
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+    model = toxicity_model(docs, table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                         toxicity.score(spark, F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -72,6 +73,12 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_ranks(tokenizer_dir), window=1024)
 
 
+def repeated_passages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that stand in a 50-byte string of an earlier document, and what is left without them."""
+    rest = repeated_passages.without_repeats(table(spark, data_dir, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(table(spark, data_dir, "documents"))

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import hashing
@@ -158,9 +158,9 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     return machine
 
 
-def score(docs: DataFrame, machine: Machine, text: str = "text") -> DataFrame:
-    """The documents with ``score``, the probability of being toxic; null and empty texts have the lowest evidence."""
-    shipped = docs.sparkSession.sparkContext.broadcast(machine)  # at most TERMS small rows
+def score(spark: SparkSession, text: Column, machine: Machine) -> Column:
+    """The probability that a text is toxic, from 0 to 1; null and empty texts have no terms that speak for it."""
+    shipped = spark.sparkContext.broadcast(machine)  # at most TERMS small rows
 
     @F.pandas_udf("double")
     def probability(texts):
@@ -171,4 +171,4 @@ def score(docs: DataFrame, machine: Machine, text: str = "text") -> DataFrame:
                    for a, b in hashing.blocks(offsets)]
         return type(texts)(1 / (1 + np.exp(-np.clip(np.concatenate(margins or [np.empty(0)]), -30, 30))))
 
-    return docs.withColumn("score", probability(F.col(text)))
+    return probability(text)
