@@ -23,7 +23,7 @@ from ledgerline.session import build_session, new_work_dir
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = jobs.toxicity_model(docs, jobs.table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).filter(F.col("score") < jobs.TOXIC_FROM).select(docs.columns)
+    return docs.filter(toxicity.score(spark, F.col("text"), model) < jobs.TOXIC_FROM)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
