@@ -8,10 +8,14 @@ similarity of at least 0.75.
 2. Inverted lists of retained values bring classes together. Each class is
    first compared with one partner, the smallest class of most of its lists.
    That joins a group of many near copies with one comparison each.
-3. Then the lists are searched for pairs that are still in different
-   components. Values held by very many classes (a passage or line that is
-   common) link pairs only among classes that consist of such values to a
-   large part; others share a rarer value with every class they link to.
+3. Linked classes share at least ``SHARED`` of their indexed values, so they
+   also share one of the rarest ``INDEXED - SHARED + 1`` of each. Values held by
+   very many classes (a passage or line that is common) are among these only for
+   classes that mostly consist of them. Such classes are compared with the most
+   typical class of each of these lists.
+   Then all lists are searched for pairs that are still in different components.
+   In the lists of common values a parity sketch drops pairs that differ in too many
+   shingles; it never counts more differences than there are, so no link is lost.
 4. The similarity estimated from the union of two sketches drops most false
    pairs, and the rest is decided on the full sets.
 """
@@ -36,9 +40,11 @@ SIMILARITY = 0.75
 SKETCH, INDEXED = 48, 24
 #: Sketches this similar go on to the exact comparison: over three standard deviations below 0.75.
 ESTIMATE = 0.54
-#: A value in more classes than this is common. Classes with this share of common values are paired through
-#: their first common values too.
-COMMON, COMMON_SHARE, COMMON_LISTS = 64, 0.45, 6
+#: A value in more classes than this is common. Linked classes share this many indexed values: three standard
+#: deviations below what is expected when one text is a part of the other, the least favourable case.
+COMMON, SHARED = 64, 12
+#: Bits of a parity sketch.
+PARITY = 512
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,21 +53,33 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last in hashing.blocks(offsets):
             sets = list(hashing.shingles(data, offsets[first:last + 1]))
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).slice(first, last - first), pa.array([len(s) for s in sets], pa.int64()),
+                batch.column(0).slice(first, last - first), batch.column(2).slice(first, last - first),
+                pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                          pa.binary()),
-                pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "sketch"])
+                pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64())),
+                pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "key", "n_shingles", "set_id", "sketch", "parity"])
+
+
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each slot of a table, whether an odd number of shingles falls into it."""
+    return np.packbits(np.bincount(shingles & (PARITY - 1), minlength=PARITY) & 1 > 0).view(np.int64)
+
+
+def _few_differences(a: Column, b: Column, total: Column) -> Column:
+    """May two sets with these parity sketches and this total size be similar enough?"""
+    differences = sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(PARITY // 64))
+    return differences * (1 + SIMILARITY) <= total * (1 - SIMILARITY)
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, offsets = hashing.utf8(batch.column(0))
+        data, offsets = hashing.utf8(batch.column(1))
         for first, last in hashing.blocks(offsets):
             sets = list(hashing.shingles(data, offsets[first:last + 1]))
-            yield pa.RecordBatch.from_arrays([
-                pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                         pa.binary()), pa.array(sets, pa.list_(pa.int64()))], ["set_id", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(first, last - first), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
@@ -77,29 +95,29 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = (pairs.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b")
              .filter(estimated_similarity(F.col("sketch_a"), F.col("sketch_b")) >= ESTIMATE)
              .select("a", "b").checkpoint())
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-              .join(classes.select("node", "doc_id", "set_id"), "node").checkpoint())
-    # Rows without an id have no key to be found by; they are all read again.
-    ids = wanted.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_key")).distinct().checkpoint()
-    texts = join_keys(docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))),
-                      ids, "_key", "left_semi").select("text")
-    sets = (texts.mapInArrow(_full_sets, "set_id binary, shingles array<bigint>")
-            .join(wanted.select("set_id", "node"), "set_id").dropDuplicates(["node"]).checkpoint())
+    wanted = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+              .join(classes.select("node", "key"), "node").checkpoint())
+    sets = (join_keys(docs, wanted, "key", "inner").select("node", "text")
+            .mapInArrow(_full_sets, "node bigint, shingles array<bigint>"))
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     both = F.size("shingles_a") + F.size("shingles_b") - shared
     of = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"shingles_{name}"))
     return (pairs.join(of("a"), "a").join(of("b"), "b")
-            .filter(shared * 100 >= both * int(100 * SIMILARITY)).select("a", "b").checkpoint())
+            .filter(shared * 100 >= both * int(100 * SIMILARITY)).select("a", "b").distinct().checkpoint())
 
 
-def _open_pairs(lists: DataFrame) -> DataFrame:
-    """Pairs of classes in one list and different components, of sizes that allow a link."""
+def _open_pairs(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of classes in one list and different components, of sizes (and parity sketches) that allow a link."""
+    lists = lists.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = lists.groupBy("value").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y")
     lists = lists.join(mixed.select("value"), "value", "left_semi")
-    a = lists.select("value", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("label").alias("label_a"))
-    b = lists.select("value", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("label").alias("label_b"))
-    sizes = F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
-    return a.join(b, "value").filter((F.col("a") < F.col("b")) & (F.col("label_a") != F.col("label_b")) & sizes)
+    a, b = (lists.select("value", F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in lists.columns
+                                                               if c not in ("value", "node")]) for side in "ab")
+    likely = F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
+    if "parity" in lists.columns:
+        likely &= _few_differences(F.col("parity_a"), F.col("parity_b"), F.col("n_a") + F.col("n_b"))
+    pairs = a.join(b, "value").filter((F.col("a") < F.col("b")) & (F.col("label_a") != F.col("label_b")) & likely)
+    return pairs.select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -112,9 +130,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     and other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(doc_id, text).alias("key"))
     kind = dict(docs.dtypes)["doc_id"]
-    rows = (docs.mapInArrow(_sketches, f"doc_id {kind}, n_shingles bigint, set_id binary, sketch array<bigint>")
+    rows = (docs.mapInArrow(_sketches, f"doc_id {kind}, key bigint, n_shingles bigint, set_id binary, sketch array<bigint>, "
+                           "parity array<bigint>")
             .checkpoint().withColumn("row", F.monotonically_increasing_id()))
     first = rows.filter("set_id IS NOT NULL").groupBy("set_id").agg(F.min("row").alias("node"))
     classes = rows.join(first.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
@@ -131,14 +150,23 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     labels = linked_components(links)
 
     common = F.col("held") > COMMON
-    order = F.when(common, F.col("value"))
-    mostly = (lists.groupBy("node", "n").agg(F.count_if(common).alias("common"),
-                                             F.array_sort(F.collect_list(order)).alias("values"))
-              .filter(F.col("common") >= COMMON_SHARE * F.least("n", F.lit(INDEXED)))
-              .select("node", "n", F.explode(F.slice("values", 1, COMMON_LISTS)).alias("value")))
-    searched = (lists.filter(~common).select("node", "n", "value").unionByName(mostly)
-                .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    more = _linked(_open_pairs(searched).select("a", "b").distinct(), classes, docs)
+    # Of each class the common values, rarest first, as far as they are among its rarest values.
+    needed = F.ceil(F.least("n", F.lit(INDEXED)) * (SHARED / INDEXED)).cast("int")
+    mostly = (lists.filter(common).groupBy("node", "n")
+              .agg(F.array_sort(F.collect_list(F.struct("held", "value"))).alias("values"))
+              .withColumn("common", F.size("values")).filter(F.col("common") >= needed)
+              .select("node", "n", "common", F.explode(F.slice("values", F.lit(1), F.col("common") - needed + 1)).alias("v"))
+              .select("node", "n", "common", "v.value").checkpoint())
+    typical = mostly.groupBy("value").agg(F.max_by("node", F.struct("common", "node")).alias("center"))
+    central = mostly.join(typical, "value").filter("node != center").select(
+        F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b")).distinct()
+    links = links.union(_linked(central, classes, docs))
+    labels = linked_components(links)
+
+    rare = _open_pairs(lists.filter(~common).select("node", "n", "value"), labels)
+    parities = mostly.select("node").distinct().join(classes.select("node", "parity"), "node")
+    others = _open_pairs(mostly.select("node", "n", "value").join(parities, "node"), labels)
+    more = _linked(rare.union(others).distinct(), classes, docs)
     labels = linked_components(links.union(more)) if not more.isEmpty() else labels
 
     grouped = (rows.join(first, "set_id", "left").withColumn("node", F.coalesce("node", "row"))
