@@ -9,6 +9,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def join_keys(rows: DataFrame, keys: DataFrame, on: str, how: str, limit: int = BROADCAST_ROWS) -> DataFrame:
+def join_keys(rows: DataFrame, keys: DataFrame, on: str | list[str], how: str, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Join ``rows`` with ``keys``, which must be cheap to count (checkpointed), without shuffling texts if it can."""
     return rows.join(F.broadcast(keys) if keys.count() <= limit else keys, on, how)

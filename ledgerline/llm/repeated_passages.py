@@ -6,7 +6,8 @@ sending every string, so each string is represented by an anchor: of the
 ``GRAM``-byte strings inside it, the one with the smallest hash. Strings with
 one anchor that follow each other travel together, as one excerpt.
 
-1. Documents are put into compressed blocks, and the blocks are checkpointed.
+1. Copies of whole texts are settled by their digests. The other documents are
+   put into compressed blocks, and the blocks are checkpointed.
 2. The hashes of all anchors are shuffled once. Those that occur more than once
    mark a bitmap of bounded size. As it fills up, more excerpts than needed
    travel; none is lost.
@@ -30,15 +31,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import hashing
+from ledgerline.llm.joins import join_keys
 from ledgerline.llm.suffixes import suffix_array
 from ledgerline.session import checkpoint_root
 
 LENGTH, GRAM = 50, 24
 #: Bytes of text in a block, and of text for each shard; a longer document is a block of its own.
-BLOCK_BYTES, SHARD_BYTES = 2 << 20, 16 << 20
+BLOCK_BYTES, SHARD_BYTES = 2 << 20, 4 << 20
 #: The bitmap has a bit for eight bytes of text, and at most 2 ** 30 bits (128 MB).
 MOST_BITS, BUCKET_BITS = 30, 8
-_LAST = np.iinfo(np.int64).max
+#: Stands for a missing id: later than all others.
+_LAST = int(np.iinfo(np.int64).max)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,12 +107,12 @@ def find_excerpts(data: np.ndarray, lengths: np.ndarray) -> Excerpts:
 
 
 def _opened(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Row, ids (null: after all others), lengths and bytes of each block."""
+    """Row, ids, lengths and bytes of each block."""
     unpack = zstandard.ZstdDecompressor()
     for row in range(batch.num_rows):
         column = lambda name: batch.column(name)[row].values
         data = np.frombuffer(unpack.decompress(batch.column("texts")[row].as_py()), np.uint8)
-        yield row, column("ids").fill_null(_LAST).to_numpy(), column("lengths").to_numpy(), data
+        yield row, column("ids").to_numpy(), column("lengths").to_numpy(), data
 
 
 def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,9 +232,10 @@ def held_earlier(texts: np.ndarray, sizes: np.ndarray, holders: np.ndarray) -> n
 
 def _answers(group: pa.Table) -> pa.Table:
     """Per block of a shard, the bits of its excerpts."""
-    join = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in group.column(name)])
-    keys, sizes, holders, texts = (join(*x) for x in (("keys", np.int64), ("sizes", np.uint8), ("holders", np.int64),
-                                                      ("texts", np.uint8)))
+    join = lambda name, kind: np.frombuffer(b"".join(x.as_py() for x in group.column(name)), kind)
+    keys, sizes, holders = join("keys", np.int64), join("sizes", np.uint8), join("holders", np.int64)
+    unpack = zstandard.ZstdDecompressor()
+    texts = np.frombuffer(b"".join(unpack.decompress(x.as_py()) for x in group.column("texts")), np.uint8)
     sizes = sizes.astype(np.int64)
     order = np.lexsort((holders, keys))
     new = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
@@ -257,9 +261,13 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    source = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(_LAST)).alias("doc_id"),
+                         F.coalesce(F.col(text), F.lit("")).alias("text"))
+    source = source.withColumn("digest", F.unhex(F.sha2(F.col("text").cast("binary"), 256)))
+    copies = _later_copies(source)
+    originals = join_keys(source, copies.select("doc_id", "digest").distinct(), ["doc_id", "digest"], "left_anti")
     # The checkpoint fixes the blocks, so that answers find them again.
-    blocks = (source.mapInArrow(_blocks, "ids array<bigint>, lengths array<bigint>, texts binary").checkpoint()
+    blocks = (originals.select("doc_id", "text").mapInArrow(_blocks, "ids array<bigint>, lengths array<bigint>, texts binary").checkpoint()
               .withColumn("block", F.monotonically_increasing_id()))
     total = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, x: a + x))).first()[0] or 0
     bits = min(MOST_BITS, max(BUCKET_BITS + 12, math.ceil(math.log2(total / 8 + 1))))
@@ -267,6 +275,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     marks = spark.sparkContext.broadcast(repeated_anchors(blocks, bits))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             for row, ids, lengths, data in _opened(batch):
                 dealt = _deal(data, ids, lengths, marks.value, bits, shards)
@@ -281,8 +290,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     "block": pa.array([batch.column("block")[row].as_py()] * len(parts), pa.int64()),
                     "shard": pa.array(dealt.shard[begin], pa.int64()), "keys": cut(dealt.key), "holders": cut(dealt.holder),
                     "sizes": cut(sizes.astype(np.uint8)),
-                    "texts": pa.array([_concatenated(data, chosen.start[a:b], sizes[a:b]).tobytes() for a, b in parts],
-                                      pa.binary())})
+                    "texts": pa.array([pack.compress(_concatenated(data, chosen.start[a:b], sizes[a:b]).tobytes())
+                                       for a, b in parts], pa.binary())})
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -295,8 +304,20 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sent = blocks.mapInArrow(send, "block bigint, shard bigint, keys binary, holders binary, sizes binary, texts binary")
     answers = (sent.groupBy("shard").applyInArrow(_answers, "block bigint, shard bigint, answers binary")
                .groupBy("block").agg(F.collect_list(F.struct("shard", "answers")).alias("answers")))
-    return blocks.join(answers, "block", "left").mapInArrow(
+    rest = blocks.join(answers, "block", "left").mapInArrow(
         remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    whole = copies.select("doc_id", "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("bigint").alias("n_spans"),
+                          F.lit("").cast("binary").alias("kept"))
+    return rest.union(whole).withColumn("doc_id", F.when(F.col("doc_id") != _LAST, F.col("doc_id")))
+
+
+def _later_copies(source: DataFrame) -> DataFrame:
+    """``doc_id, digest, n_bytes`` of the texts that an earlier document has as a whole."""
+    rows = source.select("doc_id", "digest", F.octet_length("text").cast("bigint").alias("n_bytes"))
+    rows = rows.filter(F.col("n_bytes") >= LENGTH).checkpoint()
+    first = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return (rows.join(first.filter("first < last").select("digest", "first"), "digest").filter("doc_id > first")
+            .drop("first").checkpoint())
 
 
 def _left_over(ids: pa.Array, lengths: np.ndarray, data: np.ndarray, dealt: Dealt, answers: np.ndarray) -> pa.RecordBatch:
