@@ -22,10 +22,6 @@ MANY = 64
 def suffix_array(s: np.ndarray) -> np.ndarray:
     """The suffixes of ``s`` in order; its last symbol is 0 and stands nowhere else."""
     n, symbols = len(s), int(s.max()) + 1
-    if symbols == n:  # every symbol once
-        out = np.empty(n, np.int32)
-        out[s] = np.arange(n, dtype=np.int32)
-        return out
     if symbols * MANY > n:
         return _doubled(s)
     smaller = _smaller(s)
@@ -42,8 +38,9 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
 def _doubled(s: np.ndarray) -> np.ndarray:
     """The suffixes in order, ranked by their first 1, 2, 4 ... symbols."""
     rank, length = s.astype(np.int64), 1
+    width = max(len(s), int(s.max()) + 1) + 1
     while True:
-        key = rank * (len(s) + 1)
+        key = rank * width
         key[:-length] += rank[length:] + 1
         order = np.argsort(key)
         key = key[order]
