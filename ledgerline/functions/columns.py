@@ -176,10 +176,14 @@ def is_live(status: str | Column) -> Column:
 
 
 def ratio_pct_1(num: str | Column, den: str | Column) -> Column:
-    """num / den * 100 rounded half away from zero to one decimal; null when den is 0."""
-    den_c = col(den)
-    pct = F.round(col(num).cast("decimal(38,10)") * F.lit(100) / den_c.cast("decimal(38,10)"), 1)
-    return F.when(den_c != 0, pct.cast("double"))
+    """num / den * 100 rounded half away from zero to one decimal; null when den is 0.
+
+    Both are amounts in cents, so the tenths of a per cent are found by whole-number division.
+    """
+    cents = lambda x: (F.abs(col(x)).cast("decimal(24,2)") * F.lit(100)).cast("decimal(24,0)")
+    whole = F.nullif(cents(den), F.lit(0)) * F.lit(2)
+    tenths = F.call_function("div", cents(num) * F.lit(2000) + cents(den), whole)
+    return F.signum(col(num).cast("double")) * F.signum(col(den).cast("double")) * tenths / F.lit(10)
 
 
 def plain_decimal_text(x: str | Column) -> Column:

@@ -51,7 +51,9 @@ live_bookings_by_category = on_books(dashboard.live_bookings_by_category)
 dashboard_figures = on_books(dashboard.dashboard_figures)
 
 payables_list = on_books(lists.payables_list)
+payables_list_totals = on_books(lists.payables_list_totals)
 receivables_list = on_books(lists.receivables_list)
+receivables_list_totals = on_books(lists.receivables_list_totals)
 ops_stats = on_books(lists.ops_stats)
 ops_list = on_books(lists.ops_list)
 payment_schedule_totals = on_books(lists.payment_schedule_totals)
@@ -147,7 +149,7 @@ def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the payables report as one CSV file and return its lines as read back."""
     folder = new_work_dir(spark, "export_report_csv")
     path = reports.export_report_csv(read_books(spark, data_dir), folder, "payables")
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def apply_payments_batch(spark: SparkSession, data_dir: str) -> DataFrame:

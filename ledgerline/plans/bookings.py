@@ -117,8 +117,10 @@ def bookings_without_valid_rate(books: Books) -> DataFrame:
     """
     b = books.bookings.filter((F.col("status") != "cancelled") & F.col("service_date").isNotNull())
     k = rate_contracts(books)
-    starts = k.select("vendor_id", F.col("valid_from").alias("at"), F.lit(1).alias("delta"))
-    ends = k.filter(F.col("valid_to").isNotNull()).select(
+    # A contract that ends before it begins covers no day, but counts as a contract.
+    valid = k.filter(F.coalesce(F.col("valid_from") <= F.col("valid_to"), F.lit(True)))
+    starts = valid.select("vendor_id", F.col("valid_from").alias("at"), F.lit(1).alias("delta"))
+    ends = valid.filter(F.col("valid_to").isNotNull()).select(
         "vendor_id", F.date_add("valid_to", 1).alias("at"), F.lit(-1).alias("delta"))
     events = starts.unionByName(ends).select(
         "vendor_id", "at", "delta", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_bid"))

@@ -63,7 +63,8 @@ def _upload_rows(books: Books) -> DataFrame:
     batch = (u.groupBy(F.col("batch_id").alias("_b"))
              .agg(F.count(F.lit(1)).alias("_files"),
                   F.min_by(C.guess_category("file_name"), "file_index").alias("_first_guess"),
-                  F.min_by("category_input", "file_index").alias("_batch_category")))
+                  F.min_by("category_input", F.when(F.col("category_input").isNotNull(), F.col("file_index")))
+                  .alias("_batch_category")))
     roles = effective_roles(books).select(F.col("id").alias("_pid"), F.col("role").alias("_role"))
     return (u.join(batch, u["batch_id"] == batch["_b"], "inner")
              .join(roles, u["uploaded_by"] == roles["_pid"], "left"))

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from ledgerline.functions import codes
 from ledgerline.functions import columns as C
 from ledgerline.operators import payments as P
+from ledgerline.operators.known import with_known
 from ledgerline.plans.quality import payment_rule_hits
 from ledgerline.plans.suppliers import rate_contracts
 from ledgerline.sinks.versions import write_version
@@ -145,12 +146,6 @@ def _split(batch: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame
     return accepted, refused
 
 
-def _exists(batch: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``column`` names a parent id (an existence join, never a fan-out)."""
-    keys = parent.select(F.col("id").alias("_parent_id"))
-    return batch.withColumn(flag, keys.where(F.col("_parent_id") == F.col(column).outer()).exists())
-
-
 def _empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[table])
 
@@ -160,7 +155,7 @@ def append_payables(books: Books, batch: DataFrame | None = None,
     """Validate and normalise bills as the bill form does; returns (new table, refused rows)."""
     batch = books.payables if batch is None else batch
     existing = _empty(books.spark, "fin_payables") if existing is None else existing
-    b = _exists(_exists(batch, "vendor_id", books.vendors, "vendor_ok"), "tour_id", books.tours, "tour_ok")
+    b = with_known(with_known(batch, "vendor_id", books.vendors, "vendor_ok"), "tour_id", books.tours, "tour_ok")
     rules = [("unknown_vendor", ~F.col("vendor_ok")), ("amount_not_positive", F.col("amount") <= 0),
              ("paid_negative", F.col("paid_amount") < 0),
              ("unknown_tour", F.col("tour_id").isNotNull() & ~F.col("tour_ok")),
@@ -179,7 +174,7 @@ def append_receivables(books: Books, batch: DataFrame | None = None,
     """Validate and normalise client invoices as the invoice form does."""
     batch = books.receivables if batch is None else batch
     existing = _empty(books.spark, "fin_receivables") if existing is None else existing
-    b = _exists(_exists(batch, "client_id", books.clients, "client_ok"), "tour_id", books.tours, "tour_ok")
+    b = with_known(with_known(batch, "client_id", books.clients, "client_ok"), "tour_id", books.tours, "tour_ok")
     rules = [("unknown_client", ~F.col("client_ok")), ("amount_not_positive", F.col("amount") <= 0),
              ("received_negative", F.col("received_amount") < 0),
              ("unknown_tour", F.col("tour_id").isNotNull() & ~F.col("tour_ok")),
@@ -211,7 +206,7 @@ def append_purchase_orders(books: Books, batch: DataFrame | None = None,
     existing = _empty(books.spark, "fin_purchase_orders") if existing is None else existing
     b = batch.withColumns({c: C.blank_to_null(c) for c in ("po_number", "description", "notes")})
     b = b.withColumn("status", F.coalesce(F.col("status"), F.lit("open")))
-    b = _exists(b, "vendor_id", books.vendors, "vendor_ok")
+    b = with_known(b, "vendor_id", books.vendors, "vendor_ok")
     rules = [("unknown_vendor", ~F.col("vendor_ok")), ("amount_negative", F.col("amount") < 0),
              ("bad_status", ~F.col("status").isin(*codes.PO_STATUSES))]
     accepted, refused = _split(b, rules)
@@ -264,7 +259,7 @@ def upsert_vendors(books: Books, changes: DataFrame, run_ts: dt.datetime) -> tup
     Text is trimmed and blanks become null; a blank name refuses the row.
     terms_days is the typed whole number when above 0, else 30; active is
     ``active_text = 'true'``. Per id only the latest edit counts; unknown
-    ids change nothing. Inserted suppliers get an id derived from the edit.
+    ids change nothing. Every inserted supplier gets a new random id.
     """
     c = changes.select(
         "id", *[C.blank_to_null(f).alias(f) for f in VENDOR_FORM_FIELDS],
@@ -293,9 +288,7 @@ def upsert_vendors(books: Books, changes: DataFrame, run_ts: dt.datetime) -> tup
             cols.append(base[name])
     updated = j.select(*cols)
     inserts = ok.filter(F.col("id").isNull()).select(
-        F.concat_ws("-", F.lit("v"), F.md5(F.concat_ws("\u0001", F.col("edited_at").cast("string"),
-                                                         *[F.coalesce(F.col(f), F.lit("")) for f in VENDOR_FORM_FIELDS])))
-        .alias("id"),
+        F.expr("uuid()").alias("id"),
         *VENDOR_FORM_FIELDS, F.col("_terms").alias("terms_days"), F.col("_active").alias("active"),
         F.lit(run_ts).cast("timestamp").alias("created_at"),
         F.lit(None).cast("string").alias("contact"), F.lit(None).cast("string").alias("tax_id"))

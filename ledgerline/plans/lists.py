@@ -41,6 +41,24 @@ def payables_list(books: Books, as_of: dt.date = C.DEFAULT_AS_OF, kind: str = "b
                     ).orderBy(*by_due())
 
 
+def payables_list_totals(books: Books, as_of: dt.date = C.DEFAULT_AS_OF, kind: str = "booking",
+                         category: str | None = None, status: str | None = None, q: str = "") -> DataFrame:
+    """How many bills ``payables_list`` gives for the same filters, and their outstanding balance: one row."""
+    return payables_list(books, as_of, kind, category, status, q).agg(
+        F.count(F.lit(1)).alias("bills"), _outstanding())
+
+
+def receivables_list_totals(books: Books, as_of: dt.date = C.DEFAULT_AS_OF, invoice_type: str | None = None,
+                            status: str | None = None, q: str = "") -> DataFrame:
+    """How many invoices ``receivables_list`` gives for the same filters, and their outstanding balance: one row."""
+    return receivables_list(books, as_of, invoice_type, status, q).agg(
+        F.count(F.lit(1)).alias("invoices"), _outstanding())
+
+
+def _outstanding():
+    return F.coalesce(F.sum("balance"), F.lit(0)).cast("decimal(18,2)").alias("outstanding")
+
+
 def receivables_list(books: Books, as_of: dt.date = C.DEFAULT_AS_OF, invoice_type: str | None = None,
                      status: str | None = None, q: str = "") -> DataFrame:
     """Client invoices, optionally of one type and status, matching free text."""
@@ -280,3 +298,13 @@ SELECT id,
        CASE WHEN {_OVERDUE} THEN 'Overdue' ELSE status END AS display_status
 FROM pa
 """
+
+PAYABLES_LIST_TOTALS_SQL = f"""
+SELECT count(*) AS bills, CAST(coalesce(sum(balance), 0) AS DECIMAL(18, 2)) AS outstanding
+FROM ({PAYABLES_LIST_SQL})
+"""
+
+RECEIVABLES_LIST_TOTALS_SQL = f"""
+SELECT count(*) AS invoices, CAST(coalesce(sum(balance), 0) AS DECIMAL(18, 2)) AS outstanding
+FROM ({RECEIVABLES_LIST_SQL})
+"""

@@ -17,6 +17,8 @@ CASES = [
     (jobs.dashboard_figures, dashboard.DASHBOARD_FIGURES_SQL, False),
     (jobs.payables_list, lists.PAYABLES_LIST_SQL, True),
     (jobs.receivables_list, lists.RECEIVABLES_LIST_SQL, True),
+    (jobs.payables_list_totals, lists.PAYABLES_LIST_TOTALS_SQL, False),
+    (jobs.receivables_list_totals, lists.RECEIVABLES_LIST_TOTALS_SQL, False),
     (jobs.ops_stats, lists.OPS_STATS_SQL, False),
     (jobs.ops_list, lists.OPS_LIST_SQL, True),
     (jobs.payment_schedule_totals, lists.PAYMENT_SCHEDULE_TOTALS_SQL, False),
