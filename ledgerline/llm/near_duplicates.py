@@ -146,8 +146,6 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     partner = (lists.filter("node != center").groupBy("node", "center").agg(F.count(F.lit(1)).alias("together"))
                .groupBy("node").agg(F.max_by("center", F.struct("together", -F.col("center"))).alias("center")))
-    links = _linked(partner.select(F.col("center").alias("a"), F.col("node").alias("b")), classes, docs)
-    labels = linked_components(links)
 
     common = F.col("held") > COMMON
     # Of each class the common values, rarest first, as far as they are among its rarest values.
@@ -159,8 +157,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
               .select("node", "n", "common", "v.value").checkpoint())
     typical = mostly.groupBy("value").agg(F.max_by("node", F.struct("common", "node")).alias("center"))
     central = mostly.join(typical, "value").filter("node != center").select(
-        F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b")).distinct()
-    links = links.union(_linked(central, classes, docs))
+        F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b"))
+    first_pairs = partner.select(F.col("center").alias("a"), F.col("node").alias("b")).union(central).distinct()
+    links = _linked(first_pairs, classes, docs)
     labels = linked_components(links)
 
     rare = _open_pairs(lists.filter(~common).select("node", "n", "value"), labels)
