@@ -145,7 +145,8 @@ def late_payment_risk_model(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> t
 
     Trained by logistic regression on invoices the payment log settles;
     invoices whose id ends in 'f' are held out to measure the area under the
-    ROC curve.
+    ROC curve. An open invoice past its due date is late already: its
+    probability is 1.
     """
     # Training iterates over the labelled rows; a checkpoint keeps the joins
     # that build the features from being recomputed by every pass.
@@ -171,9 +172,10 @@ def late_payment_risk_model(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> t
                 model.transform(labelled.filter(hold))))
         quality = books.spark.createDataFrame([(auc,)], "holdout_auc double")
         scored, p = model.transform(open_rows), vector_to_array("probability")[1].cast("double")
+    overdue = F.col("due_date") < C.as_date(as_of)
+    p = F.when(overdue, F.lit(1.0)).otherwise(p)
     band = (F.when(p.isNull(), F.lit(None).cast("string")).when(p >= 0.66, F.lit("high"))
             .when(p >= 0.33, F.lit("medium")).otherwise(F.lit("low")))
-    overdue = F.col("due_date") < C.as_date(as_of)
     scores = scored.select("id", "client_id", "due_date", F.col("balance_after").alias("balance"),
                            overdue.alias("overdue"), p.alias("late_probability"), band.alias("risk_band"))
     return scores, quality

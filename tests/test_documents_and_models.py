@@ -102,6 +102,7 @@ def test_late_payment_risk_scores(spark, sf001):
     rows = scores.collect()
     assert rows and all(0.0 <= r.late_probability <= 1.0 for r in rows)
     assert {r.risk_band for r in rows} <= {"low", "medium", "high"}
+    assert all((r.late_probability, r.risk_band) == (1.0, "high") for r in rows if r.overdue)
     assert 0.0 <= quality.collect()[0].holdout_auc <= 1.0
 
 
