@@ -110,11 +110,13 @@ def pack_documents(docs: DataFrame, ranks: bytes, window: int = 1024, end_id: in
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The pieces of ``cut_documents`` with ``sequence_id`` and ``offset``; each token id is in exactly one piece.
 
+    Only lengths are packed; token ids join their places afterwards.
     Repeated rows and rows without an id are packed like others. An empty
     table gives an empty result, and other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
     pieces = cut_documents(docs, ranks, window, end_id, keep_ids, doc_id, text).checkpoint()
+    columns = [*pieces.columns, "offset", "sequence_id"]
     groups = max(1, math.ceil(pieces.count() / PIECES_PER_GROUP))
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -122,6 +124,10 @@ def pack_documents(docs: DataFrame, ranks: bytes, window: int = 1024, end_id: in
         rows["sequence_id"] = sequences * groups + key[0]
         return rows.drop(columns="group")
 
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    return (pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-            .groupBy("group").applyInPandas(pack, schema + ", offset bigint, sequence_id bigint"))
+    # The checkpoint fixes the numbers of the pieces.
+    pieces = pieces.withColumn("piece", F.monotonically_increasing_id())
+    lengths = pieces.select("piece", "length") if keep_ids else pieces
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in lengths.dtypes)
+    places = (lengths.withColumn("group", F.pmod(F.xxhash64("piece"), F.lit(groups)))
+              .groupBy("group").applyInPandas(pack, schema + ", offset bigint, sequence_id bigint"))
+    return (pieces.join(places.drop("length"), "piece") if keep_ids else places).select(columns)

@@ -99,6 +99,10 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, odd_dir):
     pieces = corpus_pipeline.run(spark, odd_dir)
     assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == {
         r.doc_id for r in docs.select("doc_id").distinct().collect()}
+    tokens = packing.encoder(jobs.tokenizer_ranks())
+    texts = Counter((r.doc_id, start, tuple(ids[start:start + 1024])) for r in docs.select("doc_id", "text").collect()
+                    for ids in [[*tokens.encode_ordinary(r.text or ""), 0]] for start in range(0, len(ids), 1024))
+    assert Counter((r.doc_id, r.start, tuple(r.ids)) for r in pieces.collect()) == texts
 
 
 def test_pipeline_stages_take_odd_and_empty_tables(spark, odd_dir):
