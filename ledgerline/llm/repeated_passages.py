@@ -15,6 +15,8 @@ one anchor that follow each other travel together, as one excerpt.
    one once per block. A shard's suffix array brings equal strings together, and
    the common prefix of neighbours shows where they are as long as ``LENGTH``.
    The answer is a few bits per excerpt: the strings that an earlier document holds.
+   Around an anchor in very many places, each string is dealt by itself, by a hash
+   of its content: equal strings still meet, and no shard gets all surroundings.
 4. The answers go back to the blocks, where the bytes are removed.
 """
 
@@ -40,6 +42,8 @@ LENGTH, GRAM = 50, 24
 BLOCK_BYTES, SHARD_BYTES = 2 << 20, 4 << 20
 #: The bitmap has a bit for eight bytes of text, and at most 2 ** 30 bits (128 MB).
 MOST_BITS, BUCKET_BITS = 30, 8
+#: An anchor is crowded if its hash is sent more often than this; a block sends it twice, and again for every ``STEP`` places.
+CROWDED, STEP = 4096, 16
 #: Stands for a missing id: later than all others.
 _LAST = int(np.iinfo(np.int64).max)
 
@@ -116,37 +120,60 @@ def _opened(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray
 
 
 def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors' hashes by their leading bits; one that the block holds again is sent twice."""
+    """The anchors' hashes by their leading bits; one that the block holds often is sent twice and for every ``STEP`` places."""
     for batch in batches:
         for _, _, lengths, data in _opened(batch):
             found = np.sort(find_excerpts(data, lengths).anchor >> np.uint64(32 - BUCKET_BITS))
-            found = np.concatenate([found[:2], found[2:][found[2:] != found[:-2]]])
+            sent = np.arange(len(found)) % STEP == 0
+            sent[:2] = True
+            sent[2:] |= found[2:] != found[:-2]
+            found = found[sent]
             edges = np.searchsorted(found, np.arange((1 << BUCKET_BITS) + 1, dtype=np.uint64) << np.uint64(32))
             parts = [found[a:b].astype(np.uint32).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
                                              ["bucket", "hashes"])
 
 
-def repeated_anchors(blocks: DataFrame, bits: int) -> np.ndarray:
-    """A bitmap over the leading ``bits`` of hashes, set for anchors that occur more than once."""
+@dataclass
+class Anchors:
+    """Anchors that occur more than once, as a bitmap over the leading ``bits`` of hashes, and the crowded ones."""
+
+    bitmap: np.ndarray
+    bits: int
+    crowded: np.ndarray  # leading 32 + BUCKET_BITS bits, in order
+
+
+def repeated_anchors(blocks: DataFrame, bits: int, crowded: int = CROWDED) -> Anchors:
+    """The anchors that occur more than once; those sent more than ``crowded`` times are crowded."""
 
     def marked(group: pa.Table) -> pa.Table:
         hashes = np.sort(np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in group.column("hashes")]))
         bitmap = np.zeros(1 << (bits - BUCKET_BITS), bool)
         bitmap[hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint32(32 + BUCKET_BITS - bits)] = True
-        return pa.table({"bucket": group.column("bucket")[:1], "marks": pa.array([np.packbits(bitmap).tobytes()])})
+        many = np.unique(hashes[crowded:][hashes[crowded:] == hashes[:-crowded]])
+        return pa.table({"bucket": group.column("bucket")[:1], "marks": pa.array([np.packbits(bitmap).tobytes()]),
+                         "crowded": pa.array([many.tobytes()])})
 
     rows = (blocks.mapInArrow(_bucketed, "bucket int, hashes binary").groupBy("bucket")
-            .applyInArrow(marked, "bucket int, marks binary").collect())
+            .applyInArrow(marked, "bucket int, marks binary, crowded binary").collect())
     out = np.zeros((1 << BUCKET_BITS, 1 << (bits - BUCKET_BITS - 3)), np.uint8)
     for row in rows:
         out[row.bucket] = np.frombuffer(row.marks, np.uint8)
-    return out.reshape(-1)
+    many = [np.frombuffer(row.crowded, np.uint32) | np.uint64(row.bucket << 32) for row in rows]
+    return Anchors(out.reshape(-1), bits, np.sort(np.concatenate([np.empty(0, np.uint64), *many])))
 
 
-def _marked(found: Excerpts, bitmap: np.ndarray, bits: int) -> Excerpts:
-    slot = (found.anchor >> np.uint64(64 - bits)).astype(np.int64)
-    return found[(bitmap[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)]
+def _marked(found: Excerpts, anchors: Anchors) -> tuple[Excerpts, np.ndarray]:
+    """The excerpts at repeated anchors, cut into single strings at crowded ones, and which these are."""
+    slot = (found.anchor >> np.uint64(64 - anchors.bits)).astype(np.int64)
+    found = found[(anchors.bitmap[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)]
+    single = np.isin(found.anchor >> np.uint64(32 - BUCKET_BITS), anchors.crowded)
+    if not single.any():
+        return found, single
+    parts = np.where(single, found.strings, 1)
+    of = np.repeat(np.arange(len(parts)), parts)
+    start = found.start[of] + np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts)
+    return Excerpts(found.anchor[of], start, np.where(single, 1, found.strings)[of]), single[of]
 
 
 def _excerpt_keys(data: np.ndarray, found: Excerpts) -> np.ndarray:
@@ -170,20 +197,22 @@ class Dealt:
     holder: np.ndarray  # the smallest id of the block's documents with this content
     of: np.ndarray  # the distinct excerpt of each excerpt
     ids: np.ndarray  # the document of each excerpt
+    sizes: np.ndarray  # bytes to send of each distinct excerpt; single strings are compared by their keys
 
 
-def _deal(data, ids, lengths, bitmap, bits: int, shards: int) -> Dealt:
-    found = _marked(find_excerpts(data, lengths), bitmap, bits)
+def _deal(data, ids, lengths, anchors: Anchors, shards: int) -> Dealt:
+    found, single = _marked(find_excerpts(data, lengths), anchors)
     owner = ids[np.searchsorted(np.cumsum(lengths), found.start, "right")]
-    shard = ((found.anchor & np.uint64(0xFFFFFFFF)) % np.uint64(shards)).astype(np.int64)
     keys = _excerpt_keys(data, found)
+    shard = ((np.where(single, keys, found.anchor) & np.uint64(0xFFFFFFFF)) % np.uint64(shards)).astype(np.int64)
     order = np.lexsort((owner, keys, shard))
     new = np.ones(len(order), bool)
     new[1:] = keys[order][1:] != keys[order][:-1]
     of = np.empty(len(order), np.int64)
     of[order] = np.cumsum(new) - 1
     first = order[new]
-    return Dealt(found, shard[first], keys[first], first, owner[first], of, owner)
+    sizes = np.where(single, 0, found.strings + LENGTH - 1)[first]
+    return Dealt(found, shard[first], keys[first], first, owner[first], of, owner, sizes)
 
 
 def _concatenated(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -241,7 +270,11 @@ def _answers(group: pa.Table) -> pa.Table:
     new = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
     first = order[new]
     start = np.cumsum(sizes) - sizes
-    bits = held_earlier(_concatenated(texts, start[first], sizes[first]), sizes[first], holders[first])
+    bits = np.zeros(len(first), np.int64)
+    sent = sizes[first] > 0
+    if sent.any():
+        held = first[sent]
+        bits[sent] = held_earlier(_concatenated(texts, start[held], sizes[held]), sizes[held], holders[held])
     answer = np.empty(len(keys), np.int64)
     of = np.cumsum(new) - 1
     # All strings of an excerpt go where another block has it in an earlier document.
@@ -251,7 +284,7 @@ def _answers(group: pa.Table) -> pa.Table:
                      "answers": pa.array([x.tobytes() for x in np.split(answer, ends)], pa.binary())})
 
 
-def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", crowded: int = CROWDED) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_removed, n_spans, kept`` (binary, the bytes that are left).
 
     The id must be an integer; rows without one count as later than all
@@ -272,17 +305,16 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     total = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, x: a + x))).first()[0] or 0
     bits = min(MOST_BITS, max(BUCKET_BITS + 12, math.ceil(math.log2(total / 8 + 1))))
     shards = math.ceil(total / SHARD_BYTES) or 1
-    marks = spark.sparkContext.broadcast(repeated_anchors(blocks, bits))
+    anchors = spark.sparkContext.broadcast(repeated_anchors(blocks, bits, crowded))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             for row, ids, lengths, data in _opened(batch):
-                dealt = _deal(data, ids, lengths, marks.value, bits, shards)
+                dealt = _deal(data, ids, lengths, anchors.value, shards)
                 if not len(dealt.first):
                     continue
-                chosen = dealt.found[dealt.first]
-                sizes = chosen.strings + LENGTH - 1
+                start, sizes = dealt.found.start[dealt.first], dealt.sizes
                 begin = np.flatnonzero(np.diff(dealt.shard, prepend=-1))
                 parts = list(zip(begin.tolist(), [*begin[1:].tolist(), len(sizes)], strict=True))
                 cut = lambda values: pa.array([values[a:b].tobytes() for a, b in parts], pa.binary())
@@ -290,13 +322,13 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     "block": pa.array([batch.column("block")[row].as_py()] * len(parts), pa.int64()),
                     "shard": pa.array(dealt.shard[begin], pa.int64()), "keys": cut(dealt.key), "holders": cut(dealt.holder),
                     "sizes": cut(sizes.astype(np.uint8)),
-                    "texts": pa.array([pack.compress(_concatenated(data, chosen.start[a:b], sizes[a:b]).tobytes())
+                    "texts": pa.array([pack.compress(_concatenated(data, start[a:b], sizes[a:b]).tobytes())
                                        for a, b in parts], pa.binary())})
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, ids, lengths, data in _opened(batch):
-                dealt = _deal(data, ids, lengths, marks.value, bits, shards)
+                dealt = _deal(data, ids, lengths, anchors.value, shards)
                 answers = sorted((x["shard"], x["answers"]) for x in batch.column("answers")[row].as_py() or [])
                 bits_of = np.frombuffer(b"".join(x for _, x in answers), np.int64)
                 yield _left_over(batch.column("ids")[row].values, lengths, data, dealt, bits_of)

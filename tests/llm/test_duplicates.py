@@ -131,9 +131,10 @@ def passages_left(rows: list[tuple], length: int = 50) -> Counter:
     return found
 
 
-def test_passages_of_earlier_documents_are_removed(docs):
+@pytest.mark.parametrize("crowded", [repeated_passages.CROWDED, 2])
+def test_passages_of_earlier_documents_are_removed(docs, crowded):
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
-    found = repeated_passages.without_repeats(docs).withColumn("kept", F.col("kept").cast("binary")).collect()
+    found = repeated_passages.without_repeats(docs, crowded=crowded).withColumn("kept", F.col("kept").cast("binary")).collect()
     assert Counter((*r[:4], bytes(r.kept)) for r in found) == passages_left(rows)
 
 
@@ -146,6 +147,18 @@ def test_a_passage_of_fifty_bytes_is_the_shortest(spark):
     assert {r.doc_id: r.n_removed for r in found}[3] == 50
 
 
+def test_surroundings_of_a_common_line_are_spread_over_shards(spark):
+    letters = np.random.default_rng(1).integers(97, 123, (2000, 80)).astype(np.uint8)
+    texts = [f"{a[:40].tobytes().decode()} a line of forty bytes that many texts do share {a[40:].tobytes().decode()}" for a in letters]
+    blocks = documents(spark, texts).select("doc_id", "text").mapInArrow(
+        repeated_passages._blocks, "ids array<bigint>, lengths array<bigint>, texts binary")
+    anchors = repeated_passages.repeated_anchors(blocks, 20, crowded=20)
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    dealt = repeated_passages._deal(data, np.arange(2000), np.array([len(t) for t in texts]), anchors, 16)
+    load = np.bincount(dealt.shard, dealt.sizes + 17, minlength=16)
+    assert len(dealt.first) > 2000 and load.max() < 1.5 * load.mean()
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates.duplicate_groups, exact_duplicates.drop_copies,
                                       near_duplicates.near_duplicate_groups, near_duplicates.drop_near_copies,
                                       repeated_passages.without_repeats])
