@@ -84,7 +84,9 @@ class _Index:
 
 def _items(items: DataFrame, item_id: str, text: str) -> DataFrame:
     sets = shingle_sets(items, item_id, text).filter(F.size("shingles") > 0)
-    return sets.withColumn("may_miss", _may_miss(F.size("shingles"))).checkpoint()
+    # Items may share an id, so each row has a number; the checkpoint fixes it.
+    return (sets.withColumn("may_miss", _may_miss(F.size("shingles")))
+            .withColumn("number", F.monotonically_increasing_id()).checkpoint())
 
 
 def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
@@ -120,12 +122,12 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", i
 
 def _contained_by_join(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The same search for an index of any size: lookups and the exact check as joins on the shingle."""
-    postings = items.select(F.col("id").alias("item_id"), F.size("shingles").alias("size"),
+    postings = items.select("number", F.col("id").alias("item_id"), F.size("shingles").alias("size"),
                             F.posexplode("shingles").alias("place", "shingle"), "may_miss")
     rows = shingle_sets(docs, "doc_id", "text").withColumn("row", F.monotonically_increasing_id())
     hits = rows.select("row", F.col("id").alias("doc_id"), F.explode("shingles").alias("shingle")).join(
         postings, "shingle")
-    return (hits.groupBy("row", "doc_id", "item_id", "size")
+    return (hits.groupBy("row", "doc_id", "number", "item_id", "size")
             .agg(F.count(F.lit(1)).alias("shared"), F.bool_or(F.col("place") <= F.col("may_miss")).alias("candidate"))
             .filter(F.col("candidate") & (F.col("shared") >= CONTAINMENT * F.col("size")))
             .select("doc_id", "item_id", "shared", (F.col("shared") / F.col("size")).alias("containment")))

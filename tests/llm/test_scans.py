@@ -98,6 +98,18 @@ def test_contained_items(spark, docs, odd_dir, limit):
     assert Counter((r.doc_id, r.item_id, r.shared) for r in found) == want
 
 
+@pytest.mark.parametrize("limit", [contamination.INDEX_LIMIT, 0])
+def test_items_that_share_an_id_count_by_themselves(spark, limit):
+    words = [f"q{i}" for i in range(34)]
+    item, other = " ".join(words), " ".join(f"r{i}" for i in range(34))
+    items = [(1, item), (1, item), (None, item), (None, other)]
+    texts = [" ".join(words[:17]), item, " ".join(words[:17]) + " and " + other[:60]]
+    found = contamination.contained_items(documents(spark, texts), spark.createDataFrame(items, "item_id int, text string"),
+                                          index_limit=limit).collect()
+    assert Counter((r.doc_id, r.item_id, r.shared) for r in found) == leaks(list(enumerate(texts, 1)), items)
+    assert {r.doc_id for r in found} == {2}
+
+
 def test_documents_with_items_go(spark):
     item = "which of the seven lakes is the deepest one"
     docs = documents(spark, [f"so {item} then", "a clean text of some more words", None, item], [1, 2, 3, None])
