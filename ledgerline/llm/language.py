@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import hashing
 from ledgerline.session import checkpoint_root
 
-#: Labelled documents used for fitting at most.
+#: Distinct texts of each language used for fitting, about; of a language with fewer, all are used.
 SAMPLE = 4_000
 TERM_BYTES, TABLE = 4, 1 << 16
 #: Overlapping strings repeat each other's evidence, and so does a page's vocabulary.
@@ -63,12 +63,18 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang",
           sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
-    """The languages, and the log-probability of each string in each, from ``sample`` documents with a language."""
+    """All languages of the documents, and the log-probability of each string in each.
+
+    About ``sample`` distinct texts of each language are drawn by their hashes.
+    """
     rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter("text IS NOT NULL AND lang != ''")
     drawn = F.xxhash64("text")
-    # Chosen by hash before the texts are gathered: the hashes are sorted, not the texts.
-    last = rows.select(drawn.alias("drawn")).orderBy("drawn").limit(sample).agg(F.max("drawn")).first()[0]
-    chosen = rows.filter(drawn <= F.lit(last)).mapInArrow(_counts, "lang string, slot bigint, n bigint")
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct(drawn).alias("texts"))
+    # Up to this hash, so that the texts that are left out are never gathered.
+    last = sizes.select("lang", F.when(F.col("texts") > sample, (F.lit(2.0 * sample) / F.col("texts") - 1) * 2.0**63)
+                        .otherwise(2.0**63).alias("last"))
+    chosen = (rows.join(F.broadcast(last), "lang").filter(drawn.cast("double") <= F.col("last")).select("text", "lang")
+              .distinct().mapInArrow(_counts, "lang string, slot bigint, n bigint"))
     found = chosen.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(found["lang"].unique())
     counts = np.full((TABLE, len(languages)), 0.5)

@@ -164,6 +164,17 @@ def test_languages_of_pages(spark, sf001):
     assert n == docs.count() and right >= 0.97 * n
 
 
+def test_a_rare_language_is_known(spark):
+    """One text in another language among many, most of them copies."""
+    texts = [f"the weather of day {i} was fair and the sea was calm" for i in range(300)] + ["the same again"] * 300
+    rare = "þetta er texti um veðrið og hafið sem var kyrrt allan daginn"
+    docs = spark.createDataFrame([(t, "en") for t in texts] + [(rare, "is")], "text string, lang string")
+    assert language.train(docs, sample=20)[0] == ["en", "is"]
+    pages = spark.createDataFrame([(1, None, f"<html lang=is><body>{rare}"), (2, None, f"<html lang=en><body>{texts[7]}")],
+                                  "page_id int, url string, html string")
+    assert {r.page_id: r.lang for r in language.page_languages(pages, docs).collect()} == {1: "is", 2: "en"}
+
+
 def test_odd_pages(spark, sf0001):
     rows = [(1, None, None), (2, "", ""), (3, "not an address", "<html lang=de>"), (None, "http://a.de/", "<<<>>>"),
             (5, "http://user@b.example:80/x?y", "<html lang='xx'><body>text</body>"), (5, "http://b.example", "<b")]
