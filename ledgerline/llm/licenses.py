@@ -1,8 +1,8 @@
-"""Licence notices in texts, found through a positional index of their rarest words.
+"""Licence notices in texts, found through a positional index of rare words.
 
 A notice is a list of words, with a key phrase that must stand there exactly.
-Of each notice the two words that are in the fewest documents are indexed with
-their places. A document's words are looked up in that index; a place where
+Of each key phrase the two words that are in the fewest documents are indexed
+with their places; a notice without them cannot count. A document's words are looked up in that index; a place where
 both words stand at the right distance gives the place of the whole notice,
 and only there are the words compared. Everything is computed where the
 document is read; the only shuffle counts documents per notice word.
@@ -75,8 +75,8 @@ def _index(notices: tuple[Notice, ...], frequency: dict[str, int]) -> tuple[list
     postings: dict[str, list[Column]] = {}
     for notice in notices:
         words, key = notice.words.split(), (notice.key or notice.words).split()
-        rare, other = sorted(range(len(words)), key=lambda i: (frequency.get(words[i], 0), i))[:2]
         key_at = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
+        rare, other = sorted(range(key_at, key_at + len(key)), key=lambda i: (frequency.get(words[i], 0), i))[:2]
         fields = {"place": rare, "other_place": other, "other": words[other], "words": words,
                   "key_place": key_at, "key": key, "label": notice.label, "phrase": notice.phrase}
         postings.setdefault(words[rare], []).append(F.struct(*[
@@ -104,7 +104,7 @@ def find_notices(docs: DataFrame, text: str = "text", notices: tuple[Notice, ...
     ``start`` counts words from 0. Null and empty texts have no words and no notices.
     """
     docs = docs.withColumn("words", words_of(F.col(text)))
-    vocabulary = sorted({w for notice in notices for w in notice.words.split()})
+    vocabulary = sorted({w for notice in notices for w in (notice.key or notice.words).split()})
     indexed, postings = _index(notices, _documents_with(docs.select("words"), vocabulary))
     marked = F.transform("words", lambda w, i: F.when(w.isin(indexed), F.struct(w.alias("word"), i.alias("place"))))
     hits = F.filter(marked, lambda hit: hit.isNotNull())

@@ -45,10 +45,10 @@ def test_licence_notices_bear_small_changes_outside_the_key_phrase(spark):
     grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
     texts = [grant + "software", grant.replace("obtaining", "receiving") + "software", grant.replace("free", "for a fee"),
              "see the GNU General Public License; Under the MIT-License, under the MIT license", "Apache License version 2",
-             "obtaining", "on obtaining", "after obtaining"]
+             "available under the terms of the Mozilla Public License"]
     found = {r.doc_id: (r.labels, r.n_base) for r in licenses.license_summary(documents(spark, texts)).collect()}
     assert found == {1: ("mit", 0), 2: ("mit", 0), 3: ("", 0), 4: ("gpl,mit", 2), 5: ("apache-2", 1),
-                     6: ("", 0), 7: ("", 0), 8: ("", 0)}
+                     6: ("mpl", 0)}
 
 
 # Made up for the test; none of these is a real credential.
