@@ -1,7 +1,7 @@
 """Corpus jobs with production parameters: functions of (spark, data folder) over whole tables.
 
 The folder holds Parquet tables: ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (contamination, exact_duplicates, language, licenses, near_duplicates, packing,
+from ledgerline.llm import (contamination, exact_duplicates, language, licenses, near_duplicates, neighbours, packing,
                             repeated_passages, secrets, shards, toxicity)
 
 TOXIC_FROM = 0.5
@@ -98,3 +98,8 @@ def exact_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFra
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page."""
     return language.page_languages(table(spark, data_dir, "pages"), table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
