@@ -22,7 +22,7 @@ THINNING = 16   # a layer has so many times the points of the one above
 BUILD_BEAM = 96
 SEARCH_BEAM = 128
 STEP = 4        # points opened at once
-MARKS = 1 << 26  # bytes for marks of visited points
+MARKS = 1 << 24  # marks of visited points, four bytes each
 
 
 class Graph(NamedTuple):
@@ -37,9 +37,9 @@ def _beam(points: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.
     ids = np.full((n, width), -1, np.int32)
     near = np.full((n, width), -np.inf, np.float32)
     opened = np.zeros((n, width), bool)
-    marks = np.zeros((n, len(links)), np.uint8)
+    marks = np.zeros(n * len(links), np.int32)
     ids[:, 0], near[:, 0] = start, np.einsum("ij,ij->i", points[start], queries)
-    marks[np.arange(n), start] = 1
+    marks[np.arange(n) * len(links) + start] = 1
     active = np.arange(n)
     while len(active):
         waiting = (ids[active] >= 0) & ~opened[active]
@@ -52,12 +52,12 @@ def _beam(points: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.
         opened[active[row], place] = True
         found = links[ids[active[row], place]]
         who, to = np.repeat(row, found.shape[1]), found.ravel()
-        fresh = to >= 0
-        fresh[fresh] = marks[active[who[fresh]], to[fresh]] == 0
+        spot = active[who] * len(links) + to
+        fresh = np.flatnonzero((to >= 0) & (marks.take(spot, mode="clip") == 0))
+        spot, turn = spot[fresh], np.arange(1, len(fresh) + 1, dtype=np.int32)
+        marks[spot] = turn  # a point that several opened ones lead to keeps one turn
+        fresh = fresh[marks.take(spot) == turn]
         who, to = who[fresh], to[fresh]
-        code = np.unique(who.astype(np.int64) * len(links) + to)
-        who, to = code // len(links), (code % len(links)).astype(np.int32)
-        marks[active[who], to] = 1
         score = np.einsum("ij,ij->i", points[to], queries[active[who]])
         good = score > near[active[who], -1]
         who, to, score = who[good], to[good], score[good]
