@@ -19,6 +19,7 @@ from ledgerline.plans import (aging, bookings, dashboard, documents, ledger, lis
 from ledgerline.session import new_work_dir
 from ledgerline.sinks.versions import new_run_id, write_version
 from ledgerline.sources.tables import Books, read_books
+from ledgerline.streaming import ledgers
 from ledgerline.streaming import payments as streams
 
 
@@ -212,6 +213,14 @@ def apply_payments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                       books.payables, books.receivables, run)
 
 
+def apply_payments_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the payment log read as a stream; returns what it changed, one row per bill or invoice."""
+    books = read_books(spark, data_dir)
+    feed = streams.run_ledger_stream(spark, streams.stream_source(data_dir, "fin_payments"), books.payables,
+                                     books.receivables, _stream_run(spark, "apply_payments_changes"))
+    return ledgers.folded_changes(feed)
+
+
 def payments_per_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of valid payments per direction, maintained from the log read as a stream."""
     run = _stream_run(spark, "payments_per_day_stream")

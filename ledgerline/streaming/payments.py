@@ -1,31 +1,22 @@
-"""Streaming jobs over the payment log: balances, daily totals and quarantine.
-
-Design, shared by the three jobs:
+"""Streaming jobs over the payment log: daily totals and quarantine, and the source that all log streams read.
 
 * The log is read with ``readStream`` from a folder (or glob) of Parquet
   files with the declared schema; ``maxFilesPerTrigger`` bounds a
   micro-batch.
-* Repeated ids are removed with ``dropDuplicates(["id"])``. Its state keeps
-  every id seen, so a copy arriving in a later micro-batch, or after a
-  restart, is still recognised. The log has no event-time bound after which
-  a copy can no longer arrive (rows come months late), so no watermark can
-  expire that state; the RocksDB state store keeps it on local disk with
-  checkpointed snapshots.
-* Aggregates run in update mode: each micro-batch emits only the keys whose
-  running totals changed, and ``foreachBatch`` writes them to a folder named
+* Rows that come again are told from new ones by the stored log
+  (:mod:`ledgerline.streaming.arrivals`), so no state grows with it.
+* Each micro-batch writes its share of the daily totals to a folder named
   after the batch id. A replayed batch overwrites its own folder with the
-  same rows, so the sink is idempotent; readers take, per key, the row of
-  the highest batch id.
+  same rows; readers add the shares up.
 * Quarantined rows go to a Parquet file sink, which is exactly-once with its
-  own metadata log in the checkpoint.
+  own metadata log in the checkpoint. Only ids of bad rows are kept in state.
 
-A job survives a restart from its checkpoint at any point: source offsets,
-state and sink progress are all recovered from the checkpoint folder.
+A job survives a restart from its checkpoint at any point. The ledgers are kept
+current by :mod:`ledgerline.streaming.ledgers`.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions import columns as C
-from ledgerline.plans.ledger import apply_totals, updated_ledger
 from ledgerline.plans.quality import payment_rule_hits
 from ledgerline.sources.tables import SCHEMAS
+from ledgerline.streaming import ledgers
+from ledgerline.streaming.arrivals import new_rows
 
 
 def stream_source(data_dir_or_folder: str, table: str | None = None) -> str:
@@ -84,35 +76,6 @@ class StreamRun:
         return f"{self.out_root.rstrip('/')}/{name}"
 
 
-def _batch_writer(folder: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-    return write
-
-
-def _totals_writer(run: StreamRun, payables: DataFrame | None, receivables: DataFrame | None):
-    """Write the batch's new running totals and, given the ledgers, the ledger rows they change.
-
-    The changed rows are the current paid amount, balance and status of
-    every bill or invoice the batch touched; overlaying the rows of the
-    highest batch id on the opening ledger gives the current ledger.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{run.path('totals')}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
-        if payables is not None and receivables is not None:
-            totals = batch.sparkSession.read.parquet(path)
-            touched_p = totals.filter(F.col("side") == "payable").select(F.col("target_id").alias("id"))
-            touched_r = totals.filter(F.col("side") == "receivable").select(F.col("target_id").alias("id"))
-            # Only the bills and invoices this batch touched take part in the join.
-            changed = apply_totals(payables.join(touched_p, "id", "left_semi"),
-                                   receivables.join(touched_r, "id", "left_semi"), totals)
-            changed = changed.filter(F.col("payment_count") > 0)
-            changed.write.mode("overwrite").parquet(f"{run.path('ledger_changes')}/batch_id={batch_id}")
-    return write
-
-
-TOTALS_SCHEMA = "side string, target_id string, applied decimal(18,2), payment_count long"
 DAILY_SCHEMA = "paid_on date, direction string, payment_count long, total decimal(18,2)"
 QUARANTINE_SCHEMA = "id string, rule string"
 
@@ -122,44 +85,17 @@ def _seed(spark: SparkSession, folder: str, schema: str) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{folder}/batch_id=-1")
 
 
-def latest_rows(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values written by the highest batch id (the current running totals)."""
-    df = spark.read.parquet(folder)
-    g = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return g.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
-def start_balance_stream(payments: DataFrame, run: StreamRun, available_now: bool = True,
-                         payables: DataFrame | None = None,
-                         receivables: DataFrame | None = None) -> StreamingQuery:
-    """Running totals of valid payments per target, written per micro-batch.
-
-    Given the (static) ledgers, each micro-batch also writes the ledger rows
-    it changed, so the current ledger is available after every batch.
-    """
-    valid = payments.dropDuplicates(["id"]).filter(C.valid_payment())
-    side = F.when(F.col("payable_id").isNotNull(), F.lit("payable")).otherwise(F.lit("receivable"))
-    totals = (valid.groupBy(side.alias("side"), F.coalesce("payable_id", "receivable_id").alias("target_id"))
-              .agg(F.sum("amount").cast("decimal(18,2)").alias("applied"),
-                   F.count(F.lit(1)).alias("payment_count")))
-    writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(_totals_writer(run, payables, receivables))
-              .option("checkpointLocation", f"{run.checkpoint}/totals"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
 def start_quarantine_stream(payments: DataFrame, payables: DataFrame, receivables: DataFrame,
                             run: StreamRun, available_now: bool = True) -> StreamingQuery:
     """Append (id, rule) of bad payment rows to the quarantine table, each id once."""
-    hits = payment_rule_hits(payments.dropDuplicates(["id"]), payables, receivables)
-    bad = hits.select("id", F.explode("rules").alias("rule"))
+    hits = payment_rule_hits(payments, payables, receivables).filter(F.size("rules") > 0)
+    bad = hits.dropDuplicates(["id"]).select("id", F.explode("rules").alias("rule"))
     writer = (bad.writeStream.outputMode("append").format("parquet")
               .option("path", run.path("quarantine"))
               .option("checkpointLocation", f"{run.checkpoint}/quarantine"))
@@ -168,39 +104,23 @@ def start_quarantine_stream(payments: DataFrame, payables: DataFrame, receivable
 
 
 def start_daily_stream(payments: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
-    """Running count and sum of valid payments per (paid_on, direction)."""
-    valid = payments.dropDuplicates(["id"]).filter(C.valid_payment())
-    daily = (valid.groupBy("paid_on", "direction")
-             .agg(F.count(F.lit(1)).alias("payment_count"),
-                  F.sum("amount").cast("decimal(18,2)").alias("total")))
-    writer = (daily.writeStream.outputMode("update").foreachBatch(_batch_writer(run.path("daily")))
-              .option("checkpointLocation", f"{run.checkpoint}/daily"))
+    """Count and sum of valid payments per (paid_on, direction), one share per micro-batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = new_rows(batch.filter(C.valid_payment()), batch_id, run.path("payments"),
+                       ["id", "paid_on", "direction", "amount", "created_at"])
+        daily = new.groupBy("paid_on", "direction").agg(F.count(F.lit(1)).alias("payment_count"),
+                                                        F.sum("amount").cast("decimal(18,2)").alias("total"))
+        daily.write.mode("overwrite").parquet(f"{run.path('daily')}/batch_id={batch_id}")
+
+    writer = payments.writeStream.foreachBatch(write).option("checkpointLocation", f"{run.checkpoint}/daily")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def current_balances(spark: SparkSession, payables: DataFrame, receivables: DataFrame, run: StreamRun) -> DataFrame:
-    """The ledgers with the totals the balance stream has written so far."""
-    totals = latest_rows(spark, run.path("totals"), ["side", "target_id"], ["applied", "payment_count"])
-    return apply_totals(payables, receivables, totals)
-
-
-def current_ledger_tables(spark: SparkSession, payables: DataFrame, receivables: DataFrame, run: StreamRun,
-                          run_ts: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """The payables and receivables tables as the stream has updated them so far.
-
-    Paid amount and status of every bill or invoice with payments are
-    replaced; ``updated_at`` is stamped with ``run_ts`` when given.
-    """
-    applied = current_balances(spark, payables, receivables, run)
-    return {"fin_payables": updated_ledger(payables, applied, "payable", "paid_amount",
-                                           run_ts if run_ts else F.col("updated_at")),
-            "fin_receivables": updated_ledger(receivables, applied, "receivable", "received_amount",
-                                              run_ts if run_ts else F.col("updated_at"))}
-
-
 def current_daily(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return latest_rows(spark, run.path("daily"), ["paid_on", "direction"], ["payment_count", "total"])
+    shares = spark.read.schema(DAILY_SCHEMA).parquet(run.path("daily"))
+    return shares.groupBy("paid_on", "direction").agg(
+        F.sum("payment_count").alias("payment_count"), F.sum("total").cast("decimal(18,2)").alias("total"))
 
 
 def current_quarantine(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -211,16 +131,21 @@ def run_balance_stream(spark: SparkSession, source: str, payables: DataFrame, re
                        run: StreamRun, max_files: int | None = None) -> DataFrame:
     """Consume what the log holds now; return the current balances.
 
-    The balance stream and the quarantine stream run side by side over the
+    The ledger stream and the quarantine stream run side by side over the
     same source, each with its own checkpoint.
     """
-    _seed(spark, run.path("totals"), TOTALS_SCHEMA)
-    balances = start_balance_stream(read_payment_stream(spark, source, max_files), run,
-                                    payables=payables, receivables=receivables)
-    quarantine = start_quarantine_stream(read_payment_stream(spark, source, max_files), payables, receivables, run)
-    _run(balances)
-    _run(quarantine)
-    return current_balances(spark, payables, receivables, run)
+    run_ledger_stream(spark, source, payables, receivables, run, max_files)
+    run_quarantine_stream(spark, source, payables, receivables, run, max_files)
+    return ledgers.current_balances(spark, run.path("ledgers"))
+
+
+def run_ledger_stream(spark: SparkSession, source: str, payables: DataFrame, receivables: DataFrame,
+                      run: StreamRun, max_files: int | None = None) -> DataFrame:
+    """Bring the ledgers up to date with what the log holds now; returns the feed of all changes so far."""
+    root = run.path("ledgers")
+    ledgers.open_ledgers(payables, receivables, root)
+    _run(ledgers.start_ledger_stream(read_payment_stream(spark, source, max_files), root, f"{run.checkpoint}/ledgers"))
+    return ledgers.change_feed(spark, root)
 
 
 def run_daily_stream(spark: SparkSession, source: str, run: StreamRun, max_files: int | None = None) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import ledger, quality
-from ledgerline.sources.tables import read_books
+from ledgerline.sinks import releases
+from ledgerline.sources.tables import books_from_frames, read_books
+from ledgerline.streaming import ledgers
 from ledgerline.streaming import payments as streams
 from tests.oracle import duck, norm_rows
 
@@ -49,8 +51,7 @@ def test_balance_stream_survives_restart(spark, sf001, log_parts, tmp_path):
     streams.run_balance_stream(spark, land, books.payables, books.receivables, run, max_files=1)
     _landing(tmp_path, log_parts, 6)
     got = streams.run_balance_stream(spark, land, books.payables, books.receivables, run, max_files=1)
-    batches = [d for d in os.listdir(run.path("totals")) if d.startswith("batch_id=")]
-    assert len(batches) >= 6
+    assert len(os.listdir(run.path("ledgers/changes"))) >= 7
     names, expected = duck(ledger.APPLY_PAYMENTS_BATCH_SQL, sf001)
     assert got.columns == names
     assert sorted(norm_rows(got.collect()), key=_key) == sorted(norm_rows(expected), key=_key)
@@ -93,28 +94,75 @@ def test_streams_on_an_empty_log(spark, sf0001, tmp_path):
     assert streams.current_quarantine(spark, run).count() == 0
 
 
-def test_current_ledger_tables_equal_batch(spark, sf0001, tmp_path):
-    from ledgerline.plans.ledger import run_apply_payments
-
-    books = read_books(spark, sf0001)
-    run = streams.StreamRun(str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    streams.run_balance_stream(spark, streams.stream_source(sf0001, "fin_payments"), books.payables,
-                               books.receivables, run)
-    stamp = dt.datetime(2026, 7, 1)
-    tables = streams.current_ledger_tables(spark, books.payables, books.receivables, run, stamp)
-    paths = run_apply_payments(books, str(tmp_path / "batch"), "one", stamp)
-    for name, df in tables.items():
-        batch = spark.read.parquet(paths[name])
-        assert df.exceptAll(batch).count() == 0 and batch.exceptAll(df).count() == 0
+def equal(a, b) -> bool:
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_ledger_changes_per_batch(spark, sf001, log_parts, tmp_path):
+def test_ledger_tables_are_whole_after_every_micro_batch(spark, sf001, log_parts, tmp_path, monkeypatch):
     books = read_books(spark, sf001)
+    monkeypatch.setattr(ledgers.open_ledgers, "__defaults__", (500,))
     run = streams.StreamRun(str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    land = _landing(tmp_path, log_parts, 6)
-    final = streams.run_balance_stream(spark, land, books.payables, books.receivables, run, max_files=2)
-    changes = spark.read.parquet(run.path("ledger_changes"))
-    latest = (changes.groupBy("side", "id").agg(F.max_by(F.struct("paid", "status"), "batch_id").alias("v"))
-              .select("side", "id", "v.paid", "v.status"))
-    expected = final.filter("payment_count > 0").select("side", "id", "paid", "status")
-    assert latest.exceptAll(expected).count() == 0 and expected.exceptAll(latest).count() == 0
+    root, seen = run.path("ledgers"), []
+    for upto in (1, 3, 6):
+        land = _landing(tmp_path, log_parts, upto)
+        streams.run_ledger_stream(spark, land, books.payables, books.receivables, run, max_files=2)
+        log = spark.read.parquet(land)
+        want = ledger.run_apply_payments(books_from_frames(spark, payables=books.payables, receivables=books.receivables,
+                                                           payments=log), str(tmp_path / "batch"), str(upto))
+        for name in ("fin_payables", "fin_receivables"):
+            now = ledgers.current_ledger(spark, root, name)
+            assert equal(now.drop("updated_at"), spark.read.parquet(want[name]).drop("updated_at"))
+        seen.append(releases.released(spark, root)[0])
+    assert seen == sorted(set(seen))
+
+
+def test_the_folded_feed_does_not_depend_on_the_cut(spark, sf001, log_parts, tmp_path):
+    books = read_books(spark, sf001)
+    names, expected = duck(ledgers.APPLY_PAYMENTS_CHANGES_SQL, sf001)
+    expected = sorted(norm_rows(expected), key=_key)
+    for files in (1, 6):
+        folder = tmp_path / str(files)
+        folder.mkdir()
+        run = streams.StreamRun(str(folder / "out"), str(folder / "ckpt"))
+        land = _landing(folder, log_parts, 2)
+        streams.run_ledger_stream(spark, land, books.payables, books.receivables, run, files)
+        _landing(folder, log_parts, 6)
+        feed = streams.run_ledger_stream(spark, land, books.payables, books.receivables, run, files)
+        folded = ledgers.folded_changes(feed)
+        assert folded.columns == names and sorted(norm_rows(folded.collect()), key=_key) == expected
+        # Every entry starts where the one before it ended.
+        steps = defaultdict(list)
+        for r in feed.orderBy("batch_id").collect():
+            steps[r.side, r.id].append(r)
+            assert r.paid_after == r.paid_before + r.applied
+        assert all(a.paid_after == b.paid_before and a.status_after == b.status_before
+                   for rows in steps.values() for a, b in zip(rows, rows[1:]))
+
+
+def test_a_repeated_micro_batch_changes_nothing(spark, sf001, tmp_path):
+    books = read_books(spark, sf001)
+    root = str(tmp_path / "ledgers")
+    ledgers.open_ledgers(books.payables, books.receivables, root, part_rows=1000)
+    log = books.payments.withColumn("n", F.abs(F.hash("id", "created_at")) % 2)
+    for n in (0, 1):
+        ledgers.apply_micro_batch(log.filter(F.col("n") == n).drop("n"), n, root)
+    once, feed = ledgers.current_balances(spark, root).collect(), ledgers.change_feed(spark, root).collect()
+    ledgers.apply_micro_batch(log.filter("n = 1").drop("n"), 1, root)
+    assert sorted(ledgers.current_balances(spark, root).collect()) == sorted(once)
+    assert sorted(ledgers.change_feed(spark, root).collect()) == sorted(feed)
+    ledgers.apply_micro_batch(log.drop("n"), 2, root)  # copies of old rows
+    assert sorted(ledgers.current_balances(spark, root).collect()) == sorted(once)
+
+
+def test_readers_keep_the_old_release_until_the_new_one_is_published(spark, tmp_path):
+    root = str(tmp_path)
+    releases.start_releases(spark, root)
+    assert releases.released(spark, root) == (-1, [])
+    schema = spark.range(1).schema
+    spark.range(3).write.parquet(f"{root}/a")
+    releases.publish(spark, root, 0, [releases.Part("t", 0, 1, f"{root}/a")])
+    spark.range(5).write.parquet(f"{root}/b")  # written, not yet published
+    assert releases.read_released(spark, root, "t", schema).count() == 3
+    releases.publish(spark, root, 1, [releases.Part("t", 0, 1, f"{root}/b")])
+    assert releases.read_released(spark, root, "t", schema).count() == 5
+    assert releases.released(spark, root, before=1)[1][0].path == f"{root}/a"
