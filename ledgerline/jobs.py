@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans import (aging, bookings, dashboard, documents, ledger, lists, models, payments, quality,
-                              reports, statements, suppliers)
+from ledgerline.plans import (aging, audit, bookings, close, dashboard, documents, history, ledger, lists, merges, models,
+                              payments, quality, reports, statements, suppliers, views)
 from ledgerline.session import new_work_dir
 from ledgerline.sinks.versions import new_run_id, write_version
 from ledgerline.sources.tables import Books, read_books
@@ -121,6 +121,11 @@ check_payment_rows = on_books(quality.check_payment_rows)
 check_payment_over_balance = on_books(quality.check_payment_over_balance)
 check_not_null = on_books(quality.check_not_null)
 
+aging_history = on_books(history.aging_history)
+double_paid_bills = on_books(audit.double_paid_bills)
+unauthorised_entries = on_books(audit.unauthorised_entries)
+sql_views = on_books(views.view_totals)
+
 
 # Jobs that write: each run writes below a new folder under the session's
 # checkpoint root and returns what it wrote, read back from storage.
@@ -200,6 +205,27 @@ def ingest_finance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.ingest_finance_tables(spark, data_dir, root, run)
 
 
+def daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the payment log, then publish ledgers, aging and margins together."""
+    return close.daily_close(read_books(spark, data_dir), new_work_dir(spark, "daily_close"), new_run_id())
+
+
+def merge_duplicate_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge suppliers that are one; writes the list of merged ids and the five tables with the kept ones."""
+    books, root, run = read_books(spark, data_dir), new_work_dir(spark, "merge_duplicate_vendors"), new_run_id()
+    merged = merges.merged_vendors(books)
+    for name, rows in {"merged_vendors": merged, **merges.merge_vendors(books, merged)}.items():
+        write_version(rows, root, name, run)
+    return merges.merge_report(books, merged)
+
+
+def vendor_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history of all supplier records."""
+    root = new_work_dir(spark, "vendor_history")
+    return spark.read.parquet(write_version(history.vendor_history(read_books(spark, data_dir)), root, "vendor_history",
+                                            new_run_id()))
+
+
 def _stream_run(spark: SparkSession, name: str) -> streams.StreamRun:
     root = new_work_dir(spark, name)
     return streams.StreamRun(out_root=f"{root}/out", checkpoint=f"{root}/checkpoint")

@@ -106,7 +106,7 @@ def tour_margin(books: Books) -> DataFrame:
         (revenue - cost_c).cast("decimal(18,2)").alias("margin"))
 
 
-def _bucket_rows(df: DataFrame, side: str, buckets: tuple[str, ...]) -> DataFrame:
+def bucket_rows(df: DataFrame, side: str, buckets: tuple[str, ...]) -> DataFrame:
     """One pass of conditional sums, then one output row per bucket (zeros kept)."""
     aggs = []
     for i, b in enumerate(buckets):
@@ -122,8 +122,8 @@ def _bucket_rows(df: DataFrame, side: str, buckets: tuple[str, ...]) -> DataFram
 
 def aging_report(books: Books, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
     """Open balances of both sides in the five displayed buckets: exactly ten rows."""
-    pay = _bucket_rows(open_payables(books, as_of, names=False, tours=False), "payables", codes.DISPLAY_BUCKETS)
-    rec = _bucket_rows(open_receivables(books, as_of, names=False, tours=False), "receivables", codes.DISPLAY_BUCKETS)
+    pay = bucket_rows(open_payables(books, as_of, names=False, tours=False), "payables", codes.DISPLAY_BUCKETS)
+    rec = bucket_rows(open_receivables(books, as_of, names=False, tours=False), "receivables", codes.DISPLAY_BUCKETS)
     return pay.unionByName(rec)
 
 

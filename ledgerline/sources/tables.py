@@ -91,6 +91,17 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Feeds that jobs take in: sign-in accounts, new accounts and saves of the supplier form.
+FEED_SCHEMAS: dict[str, T.StructType] = {
+    "fin_users": _schema(("id", S, False), ("email", S, False)),
+    "fin_signups": _schema(("id", S, False), ("email", S, False), ("raw_user_meta_data", S, True),
+                           ("created_at", TS, False)),
+    "fin_vendor_edits": _schema(
+        ("edit_id", S, False), ("id", S, True), ("name", S, True), ("category", S, False), ("city", S, True),
+        ("country", S, True), ("email", S, True), ("phone", S, True), ("contact_person", S, True), ("notes", S, True),
+        ("terms_text", S, True), ("active_text", S, False), ("edited_at", TS, False)),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -103,7 +114,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     declared one fails the read. ``ingest_finance_tables`` checks the stored
     schemas explicitly.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema((SCHEMAS | FEED_SCHEMAS)[name]).parquet(table_path(data_dir, name))
 
 
 @dataclass
@@ -126,6 +137,10 @@ class Books:
             self.frames[name] = read_table(self.spark, self.data_dir, name)
         return self.frames[name]
 
+    def replaced(self, **frames: DataFrame) -> Books:
+        """The same tables with some of them replaced, keyed by table name."""
+        return Books(self.spark, self.data_dir, self.frames | frames)
+
     @property
     def vendors(self) -> DataFrame:
         return self.table("fin_vendors")
@@ -174,6 +189,18 @@ class Books:
     def uploads(self) -> DataFrame:
         return self.table("fin_uploads")
 
+    @property
+    def users(self) -> DataFrame:
+        return self.table("fin_users")
+
+    @property
+    def signups(self) -> DataFrame:
+        return self.table("fin_signups")
+
+    @property
+    def vendor_edits(self) -> DataFrame:
+        return self.table("fin_vendor_edits")
+
 
 def read_books(spark: SparkSession, data_dir: str) -> Books:
     return Books(spark, data_dir)

@@ -7,7 +7,7 @@ import decimal
 
 import duckdb
 
-from ledgerline.sources.tables import TABLE_NAMES, table_path
+from ledgerline.sources.tables import FEED_SCHEMAS, TABLE_NAMES, table_path
 
 
 def _norm(v):
@@ -29,7 +29,7 @@ def norm_rows(rows) -> list[tuple]:
 def duck(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *FEED_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
