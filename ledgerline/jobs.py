@@ -8,17 +8,20 @@ these are the fixed entry points for schedulers and command lines.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions import columns as C
 from ledgerline.plans import (aging, audit, bookings, close, dashboard, documents, history, ledger, lists, merges, models,
-                              payments, quality, reports, statements, suppliers, views)
+                              pages, payment_run, payments, policy, quality, reports, statements, store, suppliers, views)
 from ledgerline.session import new_work_dir
+from ledgerline.sinks.releases import Part, publish
 from ledgerline.sinks.versions import new_run_id, write_version
-from ledgerline.sources.tables import Books, read_books
+from ledgerline.sources.tables import Books, read_books, table_path
 from ledgerline.streaming import ledgers
 from ledgerline.streaming import payments as streams
 
@@ -226,6 +229,45 @@ def vendor_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                             new_run_id()))
 
 
+def apply_row_policies(spark: SparkSession, data_dir: str, principal: str | None = None) -> DataFrame:
+    """What everybody may read and change; writes the protected tables as one principal (default: the first active) sees them."""
+    books, root, run = read_books(spark, data_dir), new_work_dir(spark, "apply_row_policies"), new_run_id()
+    if principal is None:
+        principal = books.profiles.filter("active").agg(F.min("id")).first()[0]
+    for name, rows in policy.tables_as_seen_by(books, principal or "").items():
+        write_version(rows, root, name, run)
+    return policy.policy_matrix(books)
+
+
+def publish_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the bill and invoice lists as pages in due date order."""
+    return pages.publish_list_pages(read_books(spark, data_dir), new_work_dir(spark, "publish_list_pages"))
+
+
+def run_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay all due bills; publishes the payment log with the new payments next to the stored ones."""
+    root, run = new_work_dir(spark, "payment_run"), new_run_id()
+    paid = spark.read.parquet(write_version(payment_run.payment_run(read_books(spark, data_dir)), root, "transfers", run))
+    made_at = dt.datetime.combine(C.DEFAULT_AS_OF, dt.time())
+    new = write_version(payment_run.log_rows(paid, C.DEFAULT_AS_OF, made_at), root, "fin_payments", run)
+    stored = table_path(data_dir, "fin_payments")
+    publish(spark, root, 0, [Part("fin_payments", i, 2, path) for i, path in enumerate((stored, new))])
+    return paid
+
+
+def rebuild_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all store tables as the store's rules accept them; returns what was refused."""
+    return store.rebuild_store(read_books(spark, data_dir), new_work_dir(spark, "rebuild_store"), new_run_id())
+
+
+def refile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move leaking documents to the restricted tier; writes the list of moves and the new library."""
+    books, root, run = read_books(spark, data_dir), new_work_dir(spark, "refile_documents"), new_run_id()
+    moves = spark.read.parquet(write_version(documents.refile_documents(books), root, "moved_files", run))
+    write_version(documents.refiled_library(books, moves), root, "fin_documents", run)
+    return moves
+
+
 def _stream_run(spark: SparkSession, name: str) -> streams.StreamRun:
     root = new_work_dir(spark, name)
     return streams.StreamRun(out_root=f"{root}/out", checkpoint=f"{root}/checkpoint")

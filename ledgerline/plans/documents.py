@@ -180,6 +180,57 @@ def delete_documents(books: Books, principal: str | None = None,
     return kept.select(*d.columns), removed
 
 
+def refile_documents(books: Books) -> DataFrame:
+    """The documents to move to the restricted tier, with their old and new sensitivity and path.
+
+    Well filed are restricted files below ``restricted/`` and internal ones below
+    ``internal/`` that are no manifests. All others could be read by too many.
+    Where two files would get the same path, the moved ones get a folder named
+    after their id.
+    """
+    d = books.documents.select("id", "category", "sensitivity", "storage_path")
+    restricted = F.col("storage_path").startswith("restricted/")
+    well_filed = ((F.col("sensitivity") == "restricted") & restricted) | (
+        ~(F.col("category") == "manifest") & (F.col("sensitivity") == "internal") & F.col("storage_path").startswith("internal/"))
+    slash = F.instr("storage_path", "/")
+    rest = F.when(slash > 0, F.substr("storage_path", slash + 1)).otherwise(F.col("storage_path"))
+    moved = d.filter(~F.coalesce(well_filed, F.lit(False))).select(
+        "id", F.col("sensitivity").alias("old_sensitivity"), F.col("storage_path").alias("old_path"),
+        rest.alias("rest"), F.when(restricted, F.col("storage_path")).otherwise(F.concat(F.lit("restricted/"), rest)).alias("path"))
+    new = moved.filter(~F.col("path").eqNullSafe(F.col("old_path"))).select("path")
+    taken = (new.unionByName(d.select(F.col("storage_path").alias("path"))).groupBy("path")
+             .agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    clash = F.col("n").isNotNull() & (F.col("path") != F.col("old_path"))
+    return moved.join(taken, "path", "left").select(
+        "id", "old_sensitivity", "old_path",
+        F.when(clash, F.concat(F.lit("restricted/"), "id", F.lit("/"), "rest")).otherwise(F.col("path")).alias("new_path"))
+
+
+def refiled_library(books: Books, moves: DataFrame) -> DataFrame:
+    """The whole library after the moves."""
+    d = books.documents
+    new = moves.select(F.col("id").alias("moved_id"), "new_path")
+    values = {"sensitivity": F.lit("restricted"), "storage_path": F.col("new_path")}
+    return d.join(new, d["id"] == new["moved_id"], "left").select(*[
+        F.when(F.col("moved_id").isNotNull(), values[c]).otherwise(d[c]).alias(c) if c in values else d[c] for c in d.columns])
+
+
+REFILE_DOCUMENTS_SQL = """
+WITH m AS (SELECT id, sensitivity, storage_path,
+                  CASE WHEN contains(storage_path, '/') THEN substr(storage_path, instr(storage_path, '/') + 1)
+                       ELSE storage_path END AS rest
+           FROM fin_documents
+           WHERE NOT (sensitivity = 'restricted' AND starts_with(storage_path, 'restricted/')
+                      OR category <> 'manifest' AND sensitivity = 'internal' AND starts_with(storage_path, 'internal/'))),
+c AS (SELECT *, CASE WHEN starts_with(storage_path, 'restricted/') THEN storage_path ELSE 'restricted/' || rest END AS path FROM m)
+SELECT id, sensitivity AS old_sensitivity, storage_path AS old_path,
+       CASE WHEN path <> storage_path AND (EXISTS (SELECT 1 FROM fin_documents d WHERE d.id <> c.id AND d.storage_path = c.path)
+                                           OR EXISTS (SELECT 1 FROM c o WHERE o.id <> c.id AND o.path = c.path))
+            THEN 'restricted/' || id || '/' || rest ELSE path END AS new_path
+FROM c
+"""
+
+
 def check_documents(books: Books) -> DataFrame:
     """Library rows breaking a filing rule: one row per id and rule."""
     d = books.documents

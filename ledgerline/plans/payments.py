@@ -50,13 +50,36 @@ def payments_list(books: Books, direction: str = "out") -> DataFrame:
                .orderBy(F.col("paid_on").desc_nulls_first(), F.col("id").asc()))
 
 
+def _since(payments: DataFrame, rows: int) -> dt.date | None:
+    """A day from which the log has at least ``rows`` different payments; None if the whole log is needed.
+
+    Days are counted with their repeated rows, one number per day. If repeats
+    make up too much of the days chosen, earlier ones are added.
+    """
+    days = payments.groupBy("paid_on").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc_nulls_first("paid_on")).collect()
+    wanted = 2 * rows
+    while wanted < 2 * sum(day.n for day in days):
+        seen = 0
+        for day in days:
+            seen += day.n
+            if seen >= wanted and day.paid_on is not None:
+                break
+        recent = payments.filter(F.col("paid_on").isNull() | (F.col("paid_on") >= day.paid_on))
+        if day is not days[-1] and recent.agg(F.count_distinct("id")).first()[0] >= rows:
+            return day.paid_on
+        wanted *= 4
+    return None
+
+
 def payment_ledger_recent(books: Books, rows: int = 300) -> DataFrame:
     """The most recent payments in and out (300 by default), for the ledger page.
 
-    The limit is the feature here; Spark plans it as a top-k that keeps only
-    ``rows`` candidates per task before the final merge.
+    Only the days that can hold them are read whole and freed from repeats.
     """
-    pay = P.unique_payments(books.payments, ["paid_on", "direction", "method", "reference", "amount"])
+    log, since = books.payments, _since(books.payments, rows)
+    if since is not None:
+        log = log.filter(F.col("paid_on").isNull() | (F.col("paid_on") >= since))
+    pay = P.unique_payments(log, ["paid_on", "direction", "method", "reference", "amount"])
     label = F.when(F.col("direction") == "out", F.lit("Paid out")).otherwise(F.lit("Received"))
     return (pay.select("id", "paid_on", "direction", label.alias("direction_label"), "method",
                        "reference", "amount")
