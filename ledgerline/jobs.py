@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import columns as C
-from ledgerline.plans import (aging, audit, bookings, close, dashboard, documents, history, ledger, lists, merges, models,
+from ledgerline.plans import (aging, anomalies, audit, bookings, close, dashboard, documents, history, ledger, lists, merges, models,
                               pages, payment_run, payments, policy, quality, reports, statements, store, suppliers, views)
 from ledgerline.session import new_work_dir
 from ledgerline.sinks.releases import Part, publish
@@ -128,6 +128,7 @@ aging_history = on_books(history.aging_history)
 double_paid_bills = on_books(audit.double_paid_bills)
 unauthorised_entries = on_books(audit.unauthorised_entries)
 sql_views = on_books(views.view_totals)
+unusual_bills = on_books(anomalies.unusual_bills)
 
 
 # Jobs that write: each run writes below a new folder under the session's
@@ -202,6 +203,19 @@ def upsert_rate_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(write_version(out, root, "rate_contracts", run))
 
 
+def upsert_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the saves of the supplier form; writes refused saves and the new supplier table."""
+    books, root, run = read_books(spark, data_dir), new_work_dir(spark, "upsert_vendors"), new_run_id()
+    made_at = dt.datetime.combine(C.DEFAULT_AS_OF, dt.time())
+    return spark.read.parquet(ledger.run_upsert_vendors(books, books.vendor_edits, made_at, root, run)["fin_vendors"])
+
+
+def new_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles with an inactive one for every new account of the sign-up feed."""
+    books = read_books(spark, data_dir)
+    return ledger.new_profiles(books.signups, books.profiles)
+
+
 def ingest_finance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the twelve tables with declared schemas, write curated copies, count rows."""
     root, run = new_work_dir(spark, "ingest_finance_tables"), new_run_id()

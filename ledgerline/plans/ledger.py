@@ -19,7 +19,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.functions import codes
 from ledgerline.functions import columns as C
@@ -352,19 +351,16 @@ def ingest_finance_tables(spark: SparkSession, data_dir: str, out_root: str, run
 
 # ---------------------------------------------------------------- profiles
 
-SIGNUP_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("raw_user_meta_data", T.StringType()),
-                              T.StructField("created_at", T.TimestampType())])
-
-
 def new_profiles(signups: DataFrame, existing: DataFrame) -> DataFrame:
     """An inactive viewer profile for every sign-up without one; the name comes from its JSON.
 
     ``signups`` has id, raw_user_meta_data (JSON text) and created_at. A
-    missing name becomes ''. Existing profiles are kept unchanged.
+    missing name becomes ''. Existing profiles are kept unchanged, and a
+    sign-up delivered several times makes one profile.
     """
     name = F.coalesce(F.get_json_object("raw_user_meta_data", "$.full_name"), F.lit(""))
     new = signups.select("id", name.alias("full_name"), F.lit("viewer").alias("role"),
-                         F.lit(False).alias("active"), "created_at")
+                         F.lit(False).alias("active"), "created_at").distinct()
     return _append_once(existing, new)
 
 

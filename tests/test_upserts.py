@@ -49,7 +49,7 @@ def test_new_and_activated_profiles(spark):
     profiles = spark.createDataFrame([("p1", "Ana", "viewer", False, T0), ("p2", "Ben", "clerk", True, T0)],
                                      SCHEMAS["fin_profiles"])
     signups = spark.createDataFrame([("p3", '{"full_name": "Cy"}', T0), ("p4", "{}", T0), ("p1", "{}", T0)],
-                                    ledger.SIGNUP_SCHEMA)
+                                    "id string, raw_user_meta_data string, created_at timestamp")
     out = {r.id: r for r in ledger.new_profiles(signups, profiles).collect()}
     assert out["p3"].full_name == "Cy" and out["p3"].role == "viewer" and out["p3"].active is False
     assert out["p4"].full_name == "" and out["p1"].full_name == "Ana"
