@@ -21,10 +21,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_ranks(folder: str | None = None) -> bytes:
-    """The rank file of the 50k byte-level vocabulary in ``folder`` (default: ``$TOKENIZER_DIR``)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
+def vocabulary(folder: str | None = None) -> packing.Vocabulary:
+    """The 50k byte-level vocabulary in ``folder`` (default: ``$TOKENIZER_DIR``)."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{path}.json", encoding="utf-8") as definition, open(f"{path}.tiktoken", "rb") as ranks:
+        return packing.Vocabulary(definition.read(), ranks.read())
 
 
 def held_out(doc_id: Column) -> Column:
@@ -70,7 +71,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's tokens in training sequences of 1,024 ids."""
-    return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_ranks(tokenizer_dir), window=1024)
+    return packing.pack_documents(table(spark, data_dir, "documents"), vocabulary(tokenizer_dir), window=1024)
 
 
 def repeated_passages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ declares counts as further evidence, as strong as it proves to be over all
 pages. The prior comes from the address: how often each language occurs on the
 page's host, smoothed by its domain, that by its suffix, and that by all
 pages, so that a host with few pages leans on what stands above it. The
-counts are grouped aggregates of the language that the text alone suggests.
+counts are grouped aggregates of the language that the text alone suggests; a
+page's own text is left out of what it is compared with.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -39,8 +41,13 @@ def _slots(data: np.ndarray) -> np.ndarray:
     return (code * np.uint32(0x9E3779B1)) >> np.uint32(16)
 
 
+#: What stands in these elements and in comments is not shown.
+HIDDEN = re.compile(rb"<(script|style|template|noscript|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)", re.S | re.I)
+
+
 def visible(html: np.ndarray) -> np.ndarray:
-    """The bytes of a page outside its tags, in lower case."""
+    """The bytes of a page that readers see, in lower case."""
+    html = np.frombuffer(HIDDEN.sub(b"<>", html.tobytes()), np.uint8)
     places = np.arange(1, len(html) + 1)
     opened = np.maximum.accumulate(np.where(html == ord("<"), places, 0))
     closed = np.maximum.accumulate(np.where(html == ord(">"), places, 0))
@@ -135,20 +142,23 @@ def page_languages(pages: DataFrame, docs: DataFrame, page_id: str = "page_id",
             .withColumn("suffix", F.substring_index("host", ".", -1)))
     tally = F.array(*[F.count_if(F.col("likely") == i + 1).cast("double") for i in range(len(languages))])
 
-    overall = rows.agg(tally).first()[0]
-    prior = _smoothed(F.array(*map(F.lit, overall)), F.array_repeat(F.lit(1 / len(languages)), len(languages)))
+    own = F.transform(F.sequence(F.lit(1), F.lit(len(languages))), lambda i: (i == F.col("likely")).cast("double"))
+    others = lambda counts: F.zip_with(counts, own, lambda n, mine: n - mine)
+
+    overall = others(F.array(*map(F.lit, rows.agg(tally).first()[0])))
+    prior = _smoothed(overall, F.array_repeat(F.lit(1 / len(languages)), len(languages)))
     for level in ("suffix", "domain", "host"):
         counts = rows.groupBy(level).agg(tally.alias(f"{level}_counts"))
         rows = rows.withColumn("prior", prior).join(counts, level)
-        prior = _smoothed(F.col(f"{level}_counts"), F.col("prior"))
+        prior = _smoothed(others(F.col(f"{level}_counts")), F.col("prior"))
     # How often pages in each language state each language; a few rows.
     stated = rows.groupBy("stated").agg(tally.alias("stated_counts"))
     rows = rows.withColumn("prior", prior).join(stated, "stated")
-    markup = F.zip_with("stated_counts", F.array(*map(F.lit, overall)), lambda n, total: F.log((n + 0.5) / (total + 1)))
+    markup = F.zip_with(others(F.col("stated_counts")), overall, lambda n, total: F.log((n + 0.5) / (total + 1)))
     add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
     logs = reduce(add, [markup, F.transform("prior", lambda p: F.log(p))], F.col("evidence"))
     rows = rows.withColumn("logs", logs).withColumn("best", _best(F.col("logs")))
     top = F.element_at("logs", F.col("best"))
-    others = F.aggregate("logs", F.lit(0.0), lambda total, x: total + F.exp(x - top))
-    return rows.select("page_id", F.element_at(names, F.col("best")).alias("lang"), (1 / others).alias("probability"),
+    total = F.aggregate("logs", F.lit(0.0), lambda sum_, x: sum_ + F.exp(x - top))
+    return rows.select("page_id", F.element_at(names, F.col("best")).alias("lang"), (1 / total).alias("probability"),
                        F.element_at(names, F.col("likely")).alias("text_lang"), "declared", "host")

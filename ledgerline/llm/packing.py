@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,19 +23,42 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerline.session import checkpoint_root
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"(?<!\s)\s{10000}")
 PIECES_PER_GROUP = 50_000
 
 
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a rank file's content (lines of base64 token and id); no string is special."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(i) for token, i in pairs})
+class Vocabulary(NamedTuple):
+    """A tokenizer's definition (JSON) and its rank file (lines of base64 token and id)."""
+
+    definition: str
+    ranks: bytes
+
+
+def encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
+    """Token ids as the defined tokenizer gives them, special tokens in the text included.
+
+    A faster library with the same rules does nearly all the work. Its search for
+    words fails on very long runs of white space, so texts with such a run take the
+    defined tokenizer itself.
+    """
+    defined = Tokenizer.from_str(vocabulary.definition)
+    pairs = (line.split() for line in vocabulary.ranks.splitlines() if line)
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT,
+                             mergeable_ranks={base64.b64decode(token): int(i) for token, i in pairs},
+                             special_tokens={token.content: i for i, token in defined.get_added_tokens_decoder().items()})
+
+    def encode(text: str) -> list[int]:
+        if LONG_SPACE.search(text):
+            return defined.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
 
 
 def best_fit(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,21 +98,21 @@ def _mark(tree: list[bool], node: int, value: bool) -> None:
         value = tree[2 * node] or tree[2 * node + 1] if node else value
 
 
-def cut_documents(docs: DataFrame, ranks: bytes, window: int = 1024, end_id: int = 0, keep_ids: bool = False,
+def cut_documents(docs: DataFrame, vocabulary: Vocabulary, window: int = 1024, end_id: int = 0, keep_ids: bool = False,
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens`` and, if asked for, ``ids``.
 
     A document is its token ids and then ``end_id``; a null text is empty, so
     every document has at least one piece.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(ranks)  # under a megabyte, whatever the corpus
+    shipped = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))  # a few megabytes, whatever the corpus
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(shipped.value)
+        encode = encoder(Vocabulary(*shipped.value))
         for batch in batches:
             rows, found, kept = [], [], []
             for row, content in enumerate(batch.column(1)):
-                ids = np.array([*tokens.encode_ordinary(content.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encode(content.as_py() or ""), end_id], "<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window]
                     rows.append(row)
@@ -106,7 +131,7 @@ def cut_documents(docs: DataFrame, ranks: bytes, window: int = 1024, end_id: int
                              + ", ids array<int>" * keep_ids)
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, window: int = 1024, end_id: int = 0, keep_ids: bool = False,
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, window: int = 1024, end_id: int = 0, keep_ids: bool = False,
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The pieces of ``cut_documents`` with ``sequence_id`` and ``offset``; each token id is in exactly one piece.
 
@@ -115,7 +140,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, window: int = 1024, end_id: in
     table gives an empty result, and other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    pieces = cut_documents(docs, ranks, window, end_id, keep_ids, doc_id, text).checkpoint()
+    pieces = cut_documents(docs, vocabulary, window, end_id, keep_ids, doc_id, text).checkpoint()
     columns = [*pieces.columns, "offset", "sequence_id"]
     groups = max(1, math.ceil(pieces.count() / PIECES_PER_GROUP))
 

@@ -43,8 +43,7 @@ def test_shards_are_even_with_very_many_copies(spark):
 
 def test_packed_tokens_are_the_documents(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    pieces = packing.pack_documents(docs, jobs.tokenizer_ranks(), window=1024, keep_ids=True).collect()
+    pieces = packing.pack_documents(docs, jobs.vocabulary(), window=1024, keep_ids=True).collect()
     whole = Counter()
     for r in docs.select("doc_id", "text").collect():
         ids = [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0]
@@ -66,6 +65,15 @@ def test_packed_tokens_are_the_documents(docs):
     assert len(sequences) * 1024 <= 1.02 * tokens + 1024
 
 
+def test_ids_are_those_of_the_defined_tokenizer():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.encoder(jobs.vocabulary())
+    assert encode("a <|endoftext|> b") == [64, 220, 50256, 275]
+    for text in ("<|endoftext|>", " <|endoftext|><|endoftext|>\n x", "<|endoftext", " " * 2_000_000 + "word",
+                 "a" + " \n\t" * 9_000 + " b \n", "\u3000" * 12_000, " " * 9_999 + "x" + " " * 9_999):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids, text[:20]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(1, 64), max_size=200))
 def test_best_fit_takes_the_tightest_open_sequence(lengths):
@@ -85,7 +93,7 @@ def test_best_fit_takes_the_tightest_open_sequence(lengths):
 def test_no_documents(spark):
     none = documents(spark, [])
     assert shards.assign_shards(none).collect() == []
-    assert packing.pack_documents(none, jobs.tokenizer_ranks()).collect() == []
+    assert packing.pack_documents(none, jobs.vocabulary()).collect() == []
 
 
 def test_pipeline_keeps_columns_and_clean_documents(spark, odd_dir):
@@ -99,9 +107,9 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, odd_dir):
     pieces = corpus_pipeline.run(spark, odd_dir)
     assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == {
         r.doc_id for r in docs.select("doc_id").distinct().collect()}
-    tokens = packing.encoder(jobs.tokenizer_ranks())
+    encode = packing.encoder(jobs.vocabulary())
     texts = Counter((r.doc_id, start, tuple(ids[start:start + 1024])) for r in docs.select("doc_id", "text").collect()
-                    for ids in [[*tokens.encode_ordinary(r.text or ""), 0]] for start in range(0, len(ids), 1024))
+                    for ids in [[*encode(r.text or ""), 0]] for start in range(0, len(ids), 1024))
     assert Counter((r.doc_id, r.start, tuple(r.ids)) for r in pieces.collect()) == texts
 
 

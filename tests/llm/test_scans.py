@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from corpus_rows import documents, odd_documents, rows_of, table
 from pyspark.sql import functions as F
@@ -164,6 +166,24 @@ def test_languages_of_pages(spark, sf001):
     assert n == docs.count() and right >= 0.97 * n
 
 
+def test_scripts_and_comments_are_no_text(spark, sf001):
+    docs = table(spark, sf001)
+    german = docs.filter("lang = 'de' AND length(text) BETWEEN 300 AND 3000").first().text
+    english = docs.filter("lang = 'en' AND length(text) > 3000").first().text.replace("<", " ")
+    hidden = f"<SCRIPT type=x>{english}</script ><style>{english}</style><!-- <p>{english} --><script>{english}"
+    pages = spark.createDataFrame([(i, None, f"<html><body>{german}{hidden * n}") for i, n in ((1, 0), (2, 1))],
+                                  "page_id bigint, url string, html string")
+    assert {r.lang for r in language.page_languages(pages, docs).collect()} == {"de"}
+
+
+def test_token_starts_take_linear_time():
+    """A made-up text of nothing but beginnings of web tokens."""
+    texts = pa.array(["eyJ" * 3_000_000, "eyJa.eyJb." + "z" * 40, "xeyJa.eyJb." + "z" * 40])
+    began = time.process_time()
+    found = [[kind for kind, _, _ in spans] for spans in secrets.find_spans(texts)]
+    assert found == [[], ["web_token"], []] and time.process_time() - began < 20
+
+
 def test_a_rare_language_is_known(spark):
     """One text in another language among many, most of them copies."""
     texts = [f"the weather of day {i} was fair and the sea was calm" for i in range(300)] + ["the same again"] * 300
