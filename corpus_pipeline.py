@@ -43,7 +43,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their token ids, and their places in sequences of 1,024 tokens."""
-    return packing.pack_documents(docs, jobs.tokenizer_ranks(), window=1024, keep_ids=True)
+    return packing.pack_documents(docs, jobs.vocabulary(), window=1024, keep_ids=True)
 
 
 STAGES = [
