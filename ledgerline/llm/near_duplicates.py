@@ -116,6 +116,8 @@ def _open_pairs(lists: DataFrame, labels: DataFrame) -> DataFrame:
     likely = F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
     if "parity" in lists.columns:
         likely &= _few_differences(F.col("parity_a"), F.col("parity_b"), F.col("n_a") + F.col("n_b"))
+        # Two classes may meet in many lists; only the first of them makes a pair.
+        likely &= F.array_min(F.array_intersect("values_a", "values_b")) == F.col("value")
     pairs = a.join(b, "value").filter((F.col("a") < F.col("b")) & (F.col("label_a") != F.col("label_b")) & likely)
     return pairs.select("a", "b")
 
@@ -155,8 +157,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     mostly = (lists.filter(common).groupBy("node", "n")
               .agg(F.array_sort(F.collect_list(F.struct("held", "value"))).alias("values"))
               .withColumn("common", F.size("values")).filter(F.col("common") >= needed)
-              .select("node", "n", "common", F.explode(F.slice("values", F.lit(1), F.col("common") - needed + 1)).alias("v"))
-              .select("node", "n", "common", "v.value").checkpoint())
+              .withColumn("values", F.slice("values.value", F.lit(1), F.col("common") - needed + 1))
+              .select("node", "n", "common", "values", F.explode("values").alias("value")).checkpoint())
     typical = mostly.groupBy("value").agg(F.max_by("node", F.struct("common", "node")).alias("center"))
     central = mostly.join(typical, "value").filter("node != center").select(
         F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b")).distinct()
@@ -165,7 +167,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     rare = _open_pairs(lists.filter(~common).select("node", "n", "value"), labels)
     parities = mostly.select("node").distinct().join(classes.select("node", "parity"), "node")
-    others = _open_pairs(mostly.select("node", "n", "value").join(parities, "node"), labels)
+    others = _open_pairs(mostly.select("node", "n", "value", "values").join(parities, "node"), labels)
     more = _linked(rare.union(others).distinct(), classes, docs)
     labels = linked_components(links.union(more)) if not more.isEmpty() else labels
 
