@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import columns as C
 from ledgerline.plans import aging
-from ledgerline.sinks.csv_report import with_header, write_single_csv
+from ledgerline.sinks.csv_report import with_header, write_csv
 from ledgerline.sources.tables import Books
 
 PREVIEW_ROWS = 200
@@ -78,7 +78,7 @@ def export_report_lines(books: Books, source: str = "payables", start: dt.date |
 def export_report_csv(books: Books, folder: str, source: str = "payables", start: dt.date | None = None,
                       end: dt.date | None = None) -> str:
     """Write the whole report as ``folder/<source>-report.csv``; returns the file path."""
-    return write_single_csv(custom_report(books, source, start, end), folder, f"{source}-report.csv")
+    return write_csv(custom_report(books, source, start, end), folder, f"{source}-report.csv")
 
 
 REPORT_PAYABLES_SQL = f"""

@@ -1,4 +1,4 @@
-"""Write report lines as one CSV file with a bare header and every value quoted.
+"""Write report lines as CSV with a bare header and every value quoted.
 
 The lines are formatted by Spark in parallel. On a POSIX path (local disk or
 a shared mount) the file is also written in parallel: the formatted lines
@@ -6,19 +6,20 @@ are checkpointed (which fixes their partitions and order), every partition
 measures its byte length, the offsets of the partitions are the running sum
 of those lengths (one number per partition), and every task writes its bytes
 at its own offset. A retried task rewrites the same bytes at the same place.
+The file gets its name when it is complete.
 
-Object stores cannot write at an offset; there the lines are streamed into
-the file by one task, in Arrow batches and on an executor, never through the
-driver.
+Object stores and HDFS cannot write at an offset. There the report is a folder
+of that name with one file per task; the files in order of their names, one
+after the other, are the report, and the first line is the header.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,15 +59,10 @@ def with_header(report: DataFrame) -> DataFrame:
 
 def _local_path(target: str, local_master: bool) -> str | None:
     """The POSIX path of a ``file:`` target (or of a plain path on a local master); None otherwise."""
-    if target.startswith("file://"):
-        return target[len("file://"):]
-    if target.startswith("file:"):
-        return target[len("file:"):]
-    if "://" in target:
-        return None
-    if not local_master:
-        raise ValueError(f"give {target!r} a scheme (file://, hdfs://, s3a://...) on a cluster")
-    return target
+    for scheme in ("file://", "file:"):
+        if target.startswith(scheme):
+            return target[len(scheme):]
+    return target if local_master and "://" not in target else None
 
 
 def _write_at_offsets(lines: DataFrame, header: str, path: str) -> None:
@@ -88,14 +84,15 @@ def _write_at_offsets(lines: DataFrame, header: str, path: str) -> None:
     for part, size in parts:
         offsets[part] = at
         at += size
-    with open(path, "wb") as f:
+    unfinished = f"{path}.{uuid.uuid4().hex[:8]}.part"
+    with open(unfinished, "wb") as f:
         f.write(head)
         f.truncate(at)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
         at = offsets[part]
-        fd = os.open(path, os.O_WRONLY)
+        fd = os.open(unfinished, os.O_WRONLY)
         try:
             for batch in batches:
                 if len(batch):
@@ -107,31 +104,18 @@ def _write_at_offsets(lines: DataFrame, header: str, path: str) -> None:
         yield pd.DataFrame({"part": [part], "bytes": [at - offsets[part]]})
 
     staged.mapInPandas(write, "part int, bytes long").collect()
+    os.replace(unfinished, path)
 
 
-def _write_one_stream(lines: DataFrame, header: str, target: str) -> None:
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, path = pafs.FileSystem.from_uri(target)
-        written = 0
-        with fs.open_output_stream(path) as out:
-            out.write(header.encode("utf-8"))
-            for batch in batches:
-                if len(batch):
-                    out.write(("\n" + "\n".join(batch["line"].tolist())).encode("utf-8"))
-                    written += len(batch)
-        yield pd.DataFrame({"rows": [written]})
-
-    lines.repartition(1).mapInPandas(write, "rows long").collect()
-
+def write_csv(report: DataFrame, folder: str, file_name: str) -> str:
+    """Write the report as ``folder/file_name``: header first, lines in report order; returns that path.
 
-def write_single_csv(report: DataFrame, folder: str, file_name: str) -> str:
-    """Write the report as ``folder/file_name``: header first, lines joined by '\\n', none after the last."""
-    header = ",".join(report.columns)
+    One file on POSIX paths, without a newline after the last line; a folder of files elsewhere.
+    """
     target = f"{folder.rstrip('/')}/{file_name}"
-    lines = csv_lines(report)
     local = _local_path(target, report.sparkSession.sparkContext.master.startswith("local"))
     if local is not None:
-        _write_at_offsets(lines, header, local)
+        _write_at_offsets(csv_lines(report), ",".join(report.columns), local)
     else:
-        _write_one_stream(lines, header, target)
+        with_header(report).write.text(target)
     return target

@@ -5,12 +5,14 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerline.functions import codes
 from ledgerline.plans import documents, lists, reports, suppliers
+from ledgerline.sinks import csv_report
 from ledgerline.sinks.csv_report import with_header
 from ledgerline.sources.tables import SCHEMAS, books_from_frames, read_books
 
@@ -96,20 +98,19 @@ def test_supplier_rates_text(spark):
     assert rows["r3"].validity == "—"
 
 
-def test_single_stream_writer_matches_offset_writer(spark, sf001, tmp_path):
-    from ledgerline.sinks.csv_report import _write_one_stream, csv_lines, write_single_csv
-
-    report = reports.custom_report(read_books(spark, sf001), "receivables").repartition(5)
-    parallel = write_single_csv(report, str(tmp_path), "a.csv")
-    _write_one_stream(csv_lines(report), ",".join(report.columns), f"file://{tmp_path}/b.csv")
-    a = open(parallel, encoding="utf-8").read().split("\n")
-    b = open(tmp_path / "b.csv", encoding="utf-8").read().split("\n")
-    assert a[0] == b[0] and sorted(a[1:]) == sorted(b[1:]) and len(a) == report.count() + 1
+def test_a_folder_of_files_holds_the_same_report(spark, sf001, tmp_path, monkeypatch):
+    """Stores without writes at an offset get one file per task."""
+    report = reports.custom_report(read_books(spark, sf001), "receivables").repartition(5).checkpoint()
+    whole = open(csv_report.write_csv(report, str(tmp_path), "a.csv"), encoding="utf-8").read()
+    monkeypatch.setattr(csv_report, "_local_path", lambda *args: None)
+    folder = csv_report.write_csv(report, str(tmp_path), "b.csv")
+    files = sorted(name for name in os.listdir(folder) if name.startswith("part-"))
+    parts = [open(os.path.join(folder, name), encoding="utf-8").read() for name in files]
+    assert len(parts) > 3 and "".join(parts) == whole + "\n"
+    assert not [name for name in os.listdir(tmp_path) if name.endswith(".part")]
 
 
 def test_empty_report_is_header_only(spark, tmp_path):
-    from ledgerline.sinks.csv_report import write_single_csv
-
     df = spark.createDataFrame([], "a string, b decimal(14,2)")
-    path = write_single_csv(df, str(tmp_path), "empty.csv")
+    path = csv_report.write_csv(df, str(tmp_path), "empty.csv")
     assert open(path, encoding="utf-8").read() == "a,b"
