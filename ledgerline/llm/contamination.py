@@ -1,16 +1,19 @@
 """Benchmark items that stand inside documents, found by containment search.
 
 An item is contained in a document that has at least 0.75 of the item's
-five-word shingles, however long the document is. Items are partitioned by the
-size of their shingle sets, and from each item its smallest hashes are indexed:
-one more than the number of shingles that the largest item of its partition
-may miss. A document that contains the item must hold one of them, so lookups
-of a document's shingles find every contained item; the exact share of shared
-shingles then decides.
-
-The index of a benchmark suite is small, so it is sent to all tasks and
+five-word shingles, however long the document is.
+
+1. Items are partitioned by the size of their shingle sets. An item's sketch is
+   its smallest hashes: one more than the number of shingles that the largest item
+   of its partition may miss. A document that contains the item must hold one of them.
+2. A document's shingles are looked up in the sketches only. That gives its candidates,
+   less the items that are too large for it.
+3. The exact share of each candidate's whole shingle set decides.
+
+The sets of a benchmark suite are small, so they are sent to all tasks and
 documents are searched where they are read. Beyond a checked size the same
-lookups run as shuffled joins.
+steps run as shuffled joins, after a bitmap of the sketches has passed over
+documents and shingles that cannot match.
 """
 
 from __future__ import annotations
@@ -27,9 +30,13 @@ from ledgerline.llm.joins import join_keys
 from ledgerline.session import checkpoint_root
 
 CONTAINMENT = 0.75
-#: Shingles of all items that may be sent to every task (8 bytes each, and as much again for the item).
+#: Shingles of all items that may be sent to every task (8 bytes each, and up to twice as much again for the sketches).
 INDEX_LIMIT = 2_000_000
 _SLOTS = 1 << 20
+#: Bits of the bitmap of sketches for the shuffled search (16 MB).
+BITMAP_BITS = 1 << 27
+#: Bits in one value of Spark's bitmap functions.
+_BITMAP_PART = 1 << 15
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,31 +62,45 @@ def _may_miss(size):
 
 
 class _Index:
-    """Items by shingle, as sorted arrays."""
+    """The sketches of all items as sorted arrays, and their whole shingle sets."""
 
     def __init__(self, items: pa.Table) -> None:
         self.ids = items.column("id").combine_chunks()
         shingles = items.column("shingles").combine_chunks()
-        self.sizes = shingles.value_lengths().to_numpy()
-        values = shingles.flatten().to_numpy()
+        self.sizes = shingles.value_lengths().to_numpy().astype(np.int64)
+        self.shingles = shingles.flatten().to_numpy()
+        self.starts = np.cumsum(self.sizes) - self.sizes
         owner = np.repeat(np.arange(len(self.ids)), self.sizes)
-        place = np.arange(len(values)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
-        kept = place <= items.column("may_miss").to_numpy()[owner]
-        order = np.argsort(values, kind="stable")
-        self.values, self.owner, self.kept = values[order], owner[order], kept[order]
+        place = np.arange(len(owner)) - self.starts[owner]
+        sketched = np.flatnonzero(place <= items.column("may_miss").to_numpy()[owner])
+        order = sketched[np.argsort(self.shingles[sketched], kind="stable")]
+        self.sketched, self.owner = self.shingles[order], owner[order]
         self.slots = np.zeros(_SLOTS, bool)
-        self.slots[self.values & (_SLOTS - 1)] = True
+        self.slots[self.sketched & (_SLOTS - 1)] = True
 
-    def search(self, shingles: np.ndarray) -> list[tuple[int, int]]:
-        """Number of each contained item, and how many shingles it shares."""
+    def candidates(self, shingles: np.ndarray) -> np.ndarray:
+        """Numbers of the items with a sketched hash among these shingles that are not too large."""
         likely = shingles[self.slots[shingles & (_SLOTS - 1)]]
-        first, last = (np.searchsorted(self.values, likely, side) for side in ("left", "right"))
-        hits = [i for a, b in zip(first.tolist(), last.tolist(), strict=True) for i in range(a, b)]
-        if not hits or not self.kept[hits].any():
+        first, last = (np.searchsorted(self.sketched, likely, side) for side in ("left", "right"))
+        found = np.unique(self.owner[_ranges(first, last - first)])
+        return found[self.sizes[found] * CONTAINMENT <= len(shingles)]
+
+    def search(self, shingles: np.ndarray) -> list[tuple[int, int]]:
+        """Number of each contained item, and how many of its shingles are among these (sorted) ones."""
+        items = self.candidates(shingles)
+        if not len(items):
             return []
-        shared = np.bincount(self.owner[hits], minlength=len(self.ids))
-        candidates = np.unique(self.owner[hits][self.kept[hits]])
-        return [(i, int(shared[i])) for i in candidates.tolist() if shared[i] >= CONTAINMENT * self.sizes[i]]
+        sizes = self.sizes[items]
+        wanted = self.shingles[_ranges(self.starts[items], sizes)]
+        held = shingles[np.minimum(np.searchsorted(shingles, wanted), len(shingles) - 1)] == wanted
+        shared = np.add.reduceat(held.astype(np.int64), np.cumsum(sizes) - sizes)
+        inside = shared >= CONTAINMENT * sizes
+        return list(zip(items[inside].tolist(), shared[inside].tolist(), strict=True))
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` numbers from each of the starts on."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(int(counts.sum()))
 
 
 def _items(items: DataFrame, item_id: str, text: str) -> DataFrame:
@@ -120,16 +141,49 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", i
     return docs.mapInArrow(search, kinds + ", shared bigint, containment double")
 
 
+def _bitmap(sketches: DataFrame) -> np.ndarray:
+    """A bit for the last bits of every sketched hash."""
+    slot = F.col("shingle").bitwiseAND(F.lit(BITMAP_BITS - 1)) + 1
+    parts = (sketches.groupBy(F.bitmap_bucket_number(slot).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toLocalIterator())
+    bits = np.zeros((BITMAP_BITS // _BITMAP_PART, _BITMAP_PART // 8), np.uint8)
+    for part in parts:
+        bits[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
+    return bits.reshape(-1)
+
+
 def _contained_by_join(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The same search for an index of any size: lookups and the exact check as joins on the shingle."""
-    postings = items.select("number", F.col("id").alias("item_id"), F.size("shingles").alias("size"),
-                            F.posexplode("shingles").alias("place", "shingle"), "may_miss")
-    rows = shingle_sets(docs, "doc_id", "text").withColumn("row", F.monotonically_increasing_id())
-    hits = rows.select("row", F.col("id").alias("doc_id"), F.explode("shingles").alias("shingle")).join(
-        postings, "shingle")
-    return (hits.groupBy("row", "doc_id", "number", "item_id", "size")
-            .agg(F.count(F.lit(1)).alias("shared"), F.bool_or(F.col("place") <= F.col("may_miss")).alias("candidate"))
-            .filter(F.col("candidate") & (F.col("shared") >= CONTAINMENT * F.col("size")))
+    """The same search for an index of any size: lookups and the exact check as joins."""
+    postings = items.select("number", F.size("shingles").alias("size"), "may_miss",
+                            F.posexplode("shingles").alias("place", "shingle"))
+    sketches = postings.filter(F.col("place") <= F.col("may_miss")).select("number", "size", "shingle")
+    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(sketches))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _sets(batches):
+            shingles = batch.column("shingles")
+            values = shingles.flatten().to_numpy()
+            slot = values & (BITMAP_BITS - 1)
+            marked = (bitmap.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+            before = np.concatenate([[0], np.cumsum(marked)])[
+                np.concatenate([[0], np.cumsum(shingles.value_lengths().to_numpy())])]
+            lookups = pa.ListArray.from_arrays(pa.array(before, pa.int32()), pa.array(values[marked], pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lookups], ["id", "shingles", "lookups"]).filter(
+                pa.array(np.diff(before) > 0))
+
+    # The checkpoint fixes the numbers of the rows, so that candidates find them again.
+    rows = (docs.mapInArrow(likely, f"id {dict(docs.dtypes)['doc_id']}, shingles array<bigint>, lookups array<bigint>")
+            .withColumn("row", F.monotonically_increasing_id()).checkpoint())
+    lookups = rows.select("row", F.size("shingles").alias("held"), F.explode("lookups").alias("shingle"))
+    candidates = (lookups.join(sketches, "shingle").filter(F.col("size") * CONTAINMENT <= F.col("held"))
+                  .select("row", "number").distinct().checkpoint())
+    held = (rows.join(candidates.select("row").distinct(), "row", "left_semi")
+            .select("row", F.explode("shingles").alias("shingle")))
+    shared = (candidates.join(postings.select("number", "size", "shingle"), "number").join(held, ["row", "shingle"])
+              .groupBy("row", "number", "size").agg(F.count(F.lit(1)).alias("shared"))
+              .filter(F.col("shared") >= CONTAINMENT * F.col("size")))
+    return (shared.join(rows.select("row", F.col("id").alias("doc_id")), "row")
+            .join(items.select("number", F.col("id").alias("item_id")), "number")
             .select("doc_id", "item_id", "shared", (F.col("shared") / F.col("size")).alias("containment")))
 
 

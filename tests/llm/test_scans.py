@@ -7,6 +7,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from corpus_rows import documents, odd_documents, rows_of, table
@@ -112,6 +113,24 @@ def test_items_that_share_an_id_count_by_themselves(spark, limit):
     assert {r.doc_id for r in found} == {2}
 
 
+@pytest.mark.parametrize("limit", [contamination.INDEX_LIMIT, 0])
+def test_items_are_found_in_a_text_of_several_blocks(spark, limit):
+    item = " ".join(f"q{i}" for i in range(30))
+    filler = " ".join(f"w{i}" for i in range(300_000))
+    texts = [f"{filler} {item} {filler}", filler]
+    found = contamination.contained_items(documents(spark, texts), spark.createDataFrame([(1, item)], "item_id int, text string"),
+                                          index_limit=limit).collect()
+    assert [tuple(r) for r in found] == [(1, 1, 26, 1.0)]
+
+
+def test_only_sketched_hashes_make_candidates():
+    item = np.arange(100, 140)
+    index = contamination._Index(pa.table({"id": [7], "shingles": [item.tolist()], "may_miss": [16]}))
+    assert index.candidates(item[17:]).tolist() == [] and index.candidates(item[16:]).tolist() == []
+    assert index.candidates(item[10:]).tolist() == [0]
+    assert index.search(item[10:]) == [(0, 30)] and index.search(np.append(item[:9], np.arange(200, 240))) == []
+
+
 def test_documents_with_items_go(spark):
     item = "which of the seven lakes is the deepest one"
     docs = documents(spark, [f"so {item} then", "a clean text of some more words", None, item], [1, 2, 3, None])
