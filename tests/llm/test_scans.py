@@ -54,6 +54,53 @@ def test_licence_notices_bear_small_changes_outside_the_key_phrase(spark):
                      6: ("mpl", 0)}
 
 
+NOTICES = {
+    "Licensed under a Creative Commons Attribution-NonCommercial 4.0 License": "cc-by-nc",
+    "a Creative Commons Attribution 3.0 licence, https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by,cc-by-nc-sa",
+    "Creative Commons Attribution-Non-Commercial-Share Alike": "cc-by-nc-sa",
+    "// SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
+    "SPDX-License-Identifier: Apache-2.0": "apache-2",
+    "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by\n"
+    " * the Free Software Foundation; either version 3 of the License, or (at your option) any later version.": "gpl-3",
+    "GNU General Public License version 2, and the GNU General Public License": "gpl,gpl-2",
+    "may not use this licence; a plain text about software and its terms": "",
+}
+
+
+def test_longer_notices_win(spark):
+    found = {r.doc_id: r.labels for r in licenses.license_summary(documents(spark, [*NOTICES])).collect()}
+    assert found == dict(enumerate(NOTICES.values(), 1))
+
+
+def plain_labels(text: str) -> str:
+    """Labels by trying every notice at every place."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    found = []
+    for notice in licenses.PHRASES + licenses.NOTICES:
+        whole, key = notice.words.split(), (notice.key or notice.words).split()
+        at = " ".join(whole).split(" ".join(key))[0].count(" ")
+        for i in range(len(words) - len(key) + 1):
+            if words[i:i + len(key)] == key:
+                same = sum(0 <= i - at + j < len(words) and words[i - at + j] == w for j, w in enumerate(whole))
+                if same >= 0.75 * len(whole):
+                    found.append((i, i + len(key), notice))
+    return ",".join(sorted({n.label for a, b, n in found if n.phrase or not any(
+        c <= a and b <= d and d - c > b - a and m.label != n.label for c, d, m in found)}))
+
+
+def test_notices_equal_a_comparison_at_every_place(spark, docs):
+    rng = np.random.default_rng(5)
+    texts = [*NOTICES]
+    for notice in licenses.NOTICES * 3:
+        words = notice.words.split()
+        start = int(rng.integers(0, 3))
+        words[int(rng.integers(0, len(words)))] = "other"
+        texts += [notice.words, " ".join(words), " ".join(["so", *notice.words.split()[start:], "and"] * 2)]
+    docs = docs.select("doc_id", "text").union(documents(spark, texts).select("doc_id", "text"))
+    found = Counter((r.doc_id, r.labels) for r in licenses.license_summary(docs).collect())
+    assert found == Counter((r.doc_id, plain_labels(r.text)) for r in docs.collect())
+
+
 # Made up for the test; none of these is a real credential.
 SECRETS = ["Password = 'hunter2hunter2'", "api_key: short", "token=abcdefgh;passwd=12345678", "AKIA" + "Z9" * 8,
            "AKIA" + "Z" * 11, "0123456789abcdef" * 2, "0123456789abcdef" * 4 + "g", "deadbeef" * 3,
