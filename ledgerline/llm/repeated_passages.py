@@ -12,7 +12,8 @@ one anchor that follow each other travel together, as one excerpt.
    mark a bitmap of bounded size. As it fills up, more excerpts than needed
    travel; none is lost.
 3. Excerpts at marked anchors are dealt into shards by anchor, each distinct
-   one once per block. A shard's suffix array brings equal strings together, and
+   one once per block. Those that share an anchor with another text go on: a shard's
+   suffix array brings their equal strings together, and
    the common prefix of neighbours shows where they are as long as ``LENGTH``.
    The answer is a few bits per excerpt: the strings that an earlier document holds.
    Around an anchor in very many places, each string is dealt by itself, by a hash
@@ -259,6 +260,14 @@ def held_earlier(texts: np.ndarray, sizes: np.ndarray, holders: np.ndarray) -> n
     return np.bitwise_or.reduceat(earlier.astype(np.int64) << bit, np.cumsum(strings) - strings)
 
 
+def share_an_anchor(texts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Does each excerpt have the anchor of another one? No others can have a string in common."""
+    grams = (np.cumsum(sizes) - sizes)[:, None] + np.arange(LENGTH - GRAM + 1)
+    anchors = (_gram_hashes(texts) >> np.uint64(32)).astype(np.uint32)[grams].min(axis=1)
+    _, of, count = np.unique(anchors, return_inverse=True, return_counts=True)
+    return count[of] > 1
+
+
 def _answers(group: pa.Table) -> pa.Table:
     """Per block of a shard, the bits of its excerpts."""
     join = lambda name, kind: np.frombuffer(b"".join(x.as_py() for x in group.column(name)), kind)
@@ -271,8 +280,11 @@ def _answers(group: pa.Table) -> pa.Table:
     first = order[new]
     start = np.cumsum(sizes) - sizes
     bits = np.zeros(len(first), np.int64)
-    sent = sizes[first] > 0
-    if sent.any():
+    sent = np.flatnonzero(sizes[first])
+    if len(sent):
+        held = first[sent]
+        sent = sent[share_an_anchor(_concatenated(texts, start[held], sizes[held]), sizes[held])]
+    if len(sent):
         held = first[sent]
         bits[sent] = held_earlier(_concatenated(texts, start[held], sizes[held]), sizes[held], holders[held])
     answer = np.empty(len(keys), np.int64)
