@@ -12,7 +12,8 @@ similarity of at least 0.75.
    also share one of the rarest ``INDEXED - SHARED + 1`` of each. Values held by
    very many classes (a passage or line that is common) are among these only for
    classes that mostly consist of them. Such classes are compared with the most
-   typical class of each of these lists.
+   typical class of each of these lists, and with a few others of the list: where many
+   classes of a list are linked, that joins nearly all of them without listing all pairs.
    Then all lists are searched for pairs that are still in different components.
    In the lists of common values a parity sketch drops pairs that differ in too many
    shingles; it never counts more differences than there are, so no link is lost.
@@ -43,6 +44,8 @@ ESTIMATE = 0.54
 #: A value in more classes than this is common. Linked classes share this many indexed values: three standard
 #: deviations below what is expected when one text is a part of the other, the least favourable case.
 COMMON, SHARED = 64, 12
+#: Classes in each of the random parts of a common list whose members are compared first.
+PART = 16
 #: Bits of a parity sketch.
 PARITY = 512
 
@@ -116,6 +119,7 @@ def _open_pairs(lists: DataFrame, labels: DataFrame) -> DataFrame:
     likely = F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
     if "parity" in lists.columns:
         likely &= _few_differences(F.col("parity_a"), F.col("parity_b"), F.col("n_a") + F.col("n_b"))
+    if "values" in lists.columns:
         # Two classes may meet in many lists; only the first of them makes a pair.
         likely &= F.array_min(F.array_intersect("values_a", "values_b")) == F.col("value")
     pairs = a.join(b, "value").filter((F.col("a") < F.col("b")) & (F.col("label_a") != F.col("label_b")) & likely)
@@ -159,14 +163,18 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
               .withColumn("common", F.size("values")).filter(F.col("common") >= needed)
               .withColumn("values", F.slice("values.value", F.lit(1), F.col("common") - needed + 1))
               .select("node", "n", "common", "values", F.explode("values").alias("value")).checkpoint())
-    typical = mostly.groupBy("value").agg(F.max_by("node", F.struct("common", "node")).alias("center"))
+    typical = mostly.groupBy("value").agg(F.max_by("node", F.struct("common", "node")).alias("center"),
+                                          F.count(F.lit(1)).alias("classes"))
     central = mostly.join(typical, "value").filter("node != center").select(
-        F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b")).distinct()
-    links = links.union(_linked(central, classes, docs))
+        F.least("node", "center").alias("a"), F.greatest("node", "center").alias("b"))
+    parities = mostly.select("node").distinct().join(classes.select("node", "parity"), "node").checkpoint()
+    part = F.pmod(F.xxhash64("node", "value"), F.ceil(F.col("classes") / PART))
+    parts = mostly.join(typical, "value").select("node", "n", F.xxhash64("value", part).alias("value"))
+    near = _open_pairs(parts.join(parities, "node"), labels)
+    links = links.union(_linked(central.union(near).distinct(), classes, docs))
     labels = linked_components(links)
 
     rare = _open_pairs(lists.filter(~common).select("node", "n", "value"), labels)
-    parities = mostly.select("node").distinct().join(classes.select("node", "parity"), "node")
     others = _open_pairs(mostly.select("node", "n", "value", "values").join(parities, "node"), labels)
     more = _linked(rare.union(others).distinct(), classes, docs)
     labels = linked_components(links.union(more)) if not more.isEmpty() else labels
