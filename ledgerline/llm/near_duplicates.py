@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import hashing
 from ledgerline.llm.joins import join_keys
-from ledgerline.operators.components import linked_components
+from ledgerline.operators.components import FEW_EDGES, linked_components
 from ledgerline.session import checkpoint_root
 
 SIMILARITY = 0.75
@@ -95,11 +95,11 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of classes that are linked: estimated on sketches, decided on full sets."""
     side = lambda name, *columns: classes.select(
         F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
-    pairs = (pairs.join(side("a", "sketch"), "a").join(side("b", "sketch"), "b")
+    pairs = (pairs.join(side("a", "sketch", "key"), "a").join(side("b", "sketch", "key"), "b")
              .filter(estimated_similarity(F.col("sketch_a"), F.col("sketch_b")) >= ESTIMATE)
-             .select("a", "b").checkpoint())
-    wanted = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-              .join(classes.select("node", "key"), "node").checkpoint())
+             .select("a", "b", "key_a", "key_b").checkpoint())
+    ends = [F.struct(F.col(end).alias("node"), F.col(f"key_{end}").alias("key")) for end in "ab"]
+    wanted = pairs.select(F.inline(F.array(*ends))).distinct().checkpoint()
     sets = (join_keys(docs, wanted, "key", "inner").select("node", "text")
             .mapInArrow(_full_sets, "node bigint, shingles array<bigint>"))
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -111,7 +111,7 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _open_pairs(lists: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of classes in one list and different components, of sizes (and parity sketches) that allow a link."""
-    lists = lists.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    lists = join_keys(lists, labels, "node", "left", FEW_EDGES).withColumn("label", F.coalesce("label", "node"))
     mixed = lists.groupBy("value").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y")
     lists = lists.join(mixed.select("value"), "value", "left_semi")
     a, b = (lists.select("value", F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in lists.columns

@@ -11,7 +11,8 @@ edges between their parents, and edges inside a parent vanish. A chain at
 least halves per round in whatever order its ids run, and the loop ends when
 no edge is left. The remaining edges and the labels are checkpointed to the
 shared checkpoint folder, so the lineage stays short and a lost executor only
-recomputes one round.
+recomputes one round. Once few edges are left, their nodes are broadcast: a
+round then shuffles only to group and to drop repeated edges.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_root
 
+#: So many edges are few: the parents of their nodes take some MB at most.
+FEW_EDGES = 100_000
+
 
 def connected_components(membership: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Label every node with the smallest node id of its component.
@@ -39,18 +43,19 @@ def linked_components(edges: DataFrame) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     edges = edges.select("a", "b").filter("a != b").distinct().checkpoint()
     labels = None
-    while not edges.isEmpty():
-        both = edges.union(edges.select("b", "a"))
+    while left := edges.count():
+        few = F.broadcast if left <= FEW_EDGES else lambda nodes: nodes
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         parent = both.groupBy("a").agg(F.min("b").alias("b")).select(
             F.col("a").alias("node"), F.least("a", "b").alias("parent"))
         above = parent.select(F.col("node").alias("parent"), F.col("parent").alias("label"))
-        moved = parent.join(above, "parent").select("node", "label").checkpoint()
+        moved = parent.join(few(above), "parent").select("node", "label").checkpoint()
         labels = moved if labels is None else (
             labels.withColumnRenamed("label", "old")
-            .join(moved.withColumnRenamed("node", "old"), "old", "left")
+            .join(few(moved.withColumnRenamed("node", "old")), "old", "left")
             .select("node", F.coalesce("label", "old").alias("label")).checkpoint())
-        to_a = moved.select(F.col("node").alias("a"), F.col("label").alias("la"))
-        to_b = moved.select(F.col("node").alias("b"), F.col("label").alias("lb"))
+        to_a = few(moved.select(F.col("node").alias("a"), F.col("label").alias("la")))
+        to_b = few(moved.select(F.col("node").alias("b"), F.col("label").alias("lb")))
         between = edges.join(to_a, "a").join(to_b, "b").select(F.col("la").alias("a"), F.col("lb").alias("b"))
         # A label may itself have moved on: keep it linked to where it went.
         onward = moved.select(F.col("label").alias("a")).distinct().join(to_a, "a").select("a", F.col("la").alias("b"))

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators import components
 from ledgerline.operators.components import connected_components
 from ledgerline.operators.running import running_sum
 from ledgerline.plans import suppliers
@@ -137,3 +138,15 @@ def test_rate_coverage_edges(spark):
         books_from_frames(spark, rate_saves=saves, bookings=bk)).collect()}
     assert set(got) == {b for b, (_, _, unc) in cases.items() if unc}
     assert got["b3"] == 2 and got["b9"] == 0 and got["b6"] == 1
+
+
+def test_few_edges_are_joined_without_shuffles(spark, monkeypatch):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
+    expected = {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
+    context, shuffles = spark.sparkContext, {}
+    for few in (0, 100_000):
+        monkeypatch.setattr(components, "FEW_EDGES", few)
+        before = context._jsc.sc().newShuffleId()
+        assert {tuple(r) for r in components.linked_components(edges).collect()} == expected
+        shuffles[few] = context._jsc.sc().newShuffleId() - before
+    assert 0 < shuffles[100_000] < shuffles[0]
