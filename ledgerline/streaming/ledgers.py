@@ -1,6 +1,7 @@
 """The ledgers kept current by the payment log, micro-batch by micro-batch.
 
-The bills and invoices are stored in parts, by a hash of their id. A
+The bills and invoices are stored in parts, by a hash of their id; the opening
+ledgers stay as they come until the first payments deal them out. A
 micro-batch reads only the parts that hold its targets, writes them anew and
 publishes both ledgers together (:mod:`ledgerline.sinks.releases`), so readers
 always find whole tables that agree. The published ledgers are also the job's
@@ -14,7 +15,7 @@ entries and tables again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
@@ -29,6 +30,8 @@ LEDGERS = {"fin_payables": ("payable", "paid_amount", "unpaid", "paid"),
            "fin_receivables": ("receivable", "received_amount", "open", "settled")}
 #: A part has about so many ledger rows.
 PART_ROWS = 250_000
+#: The number of a part that holds a whole ledger, not yet dealt out.
+WHOLE = -1
 PAYMENT_COLUMNS = ["id", "payable_id", "receivable_id", "amount", "created_at"]
 CHANGES_SCHEMA = ("side string, id string, applied decimal(18,2), payment_count long, paid_before decimal(18,2), "
                   "paid_after decimal(18,2), status_before string, status_after string, changed_at timestamp, "
@@ -46,9 +49,8 @@ def _part_of(key: str, parts: int):
 
 
 def _write_parts(rows: DataFrame, table: str, parts: int, path: str) -> list[Part]:
-    """Write a ledger's rows, one folder per part; returns the parts that have rows."""
-    (rows.withColumn("part", _part_of("id", parts)).repartition(F.col("part"))
-     .write.mode("overwrite").partitionBy("part").parquet(path))
+    """Write a ledger's rows, dealt out by their ``part``, one folder per part; returns the parts that have rows."""
+    rows.write.mode("overwrite").partitionBy("part").parquet(path)
     found = rows.sparkSession.read.schema("id string, part int").parquet(path).select("part").distinct().collect()
     return [Part(table, r.part, parts, f"{path}/part={r.part}") for r in found]
 
@@ -65,7 +67,9 @@ def open_ledgers(payables: DataFrame, receivables: DataFrame, root: str, part_ro
     for table, rows in (("fin_payables", payables), ("fin_receivables", receivables)):
         opening = rows.select(*SCHEMAS[table].fieldNames(), F.lit(0).cast("decimal(18,2)").alias("applied"),
                               F.lit(0).cast("long").alias("payment_count"))
-        parts += _write_parts(opening, table, rows.count() // part_rows + 1, f"{root}/{table}/release=0")
+        path = f"{root}/{table}/release=0"
+        opening.write.mode("overwrite").parquet(path)
+        parts.append(Part(table, WHOLE, rows.count() // part_rows + 1, path))
     publish(spark, root, 0, parts)
 
 
@@ -79,28 +83,40 @@ def _batch_totals(payments: DataFrame, table: str, parts: int) -> DataFrame:
             .withColumn("part", _part_of("target", parts)))
 
 
+def _paid_after(table: str, applied: str) -> tuple[Column, Column]:
+    """What a ledger row has been paid after more payments, and its status then."""
+    _, paid_column, unpaid, settled = LEDGERS[table]
+    after = (F.col(paid_column).cast("decimal(18,2)") + F.col(applied)).cast("decimal(18,2)")
+    return after, F.when(after >= F.col("amount"), settled).when(after > 0, "partial").otherwise(unpaid)
+
+
 def _changes(ledger: DataFrame, totals: DataFrame, table: str) -> DataFrame:
     """One feed entry per ledger row with payments in the micro-batch."""
-    side, paid_column, unpaid, settled = LEDGERS[table]
+    side, paid_column, _, _ = LEDGERS[table]
     before = F.col(paid_column).cast("decimal(18,2)")
-    after = (before + F.col("sum")).cast("decimal(18,2)")
-    status = F.when(after >= F.col("amount"), settled).when(after > 0, "partial").otherwise(unpaid)
+    after, status = _paid_after(table, "sum")
     return ledger.join(totals, F.col("id") == F.col("target")).select(
         F.lit(side).alias("side"), "id", F.col("sum").alias("applied"), F.col("n").alias("payment_count"),
         before.alias("paid_before"), after.alias("paid_after"), F.col("status").alias("status_before"),
         status.alias("status_after"), "changed_at")
 
 
-def _with_changes(ledger: DataFrame, changes: DataFrame, table: str) -> DataFrame:
-    """The ledger after a micro-batch; other rows stay as they are."""
-    new = changes.select(F.col("id").alias("target"), F.struct("*").alias("new"))
-    values = {LEDGERS[table][1]: F.col("new.paid_after").cast("decimal(14,2)"), "status": F.col("new.status_after"),
+def _with_changes(ledger: DataFrame, changes: DataFrame, table: str, parts: int) -> DataFrame:
+    """The ledger after a micro-batch, dealt out by ``part``; other rows stay as they are.
+
+    Ledger rows and changes meet in the part they are written to, so whole ledger rows are shuffled only once.
+    """
+    entries = changes.select("id", F.struct("applied", "payment_count", "changed_at").alias("entry"))
+    dealt = (ledger.unionByName(entries, allowMissingColumns=True).withColumn("part", _part_of("id", parts))
+             .repartition("part").withColumn("new", F.max("entry").over(Window.partitionBy("part", "id")))
+             .filter("entry IS NULL"))
+    paid, status = _paid_after(table, "new.applied")
+    values = {LEDGERS[table][1]: paid.cast("decimal(14,2)"), "status": status,
               "updated_at": F.greatest("updated_at", "new.changed_at"), "applied": F.col("applied") + F.col("new.applied"),
               "payment_count": F.col("payment_count") + F.col("new.payment_count")}
-    schema = _stored_schema(table)
-    return ledger.join(new, F.col("id") == F.col("target"), "left").select(*[
+    return dealt.select(*[
         F.when(F.col("new").isNotNull(), values[f.name]).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name)
-        if f.name in values else F.col(f.name) for f in schema.fields])
+        if f.name in values else F.col(f.name) for f in _stored_schema(table).fields], "part")
 
 
 def apply_micro_batch(batch: DataFrame, batch_id: int, root: str) -> None:
@@ -115,13 +131,16 @@ def apply_micro_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         stored = {part.part: part for part in current if part.table == table}
         parts = next(iter(stored.values())).parts if stored else 1
         totals = _batch_totals(payments, table, parts)
-        touched = [r.part for r in totals.select("part").distinct().collect() if r.part in stored]
+        hit = {r.part for r in totals.select("part").distinct().collect()}
+        touched = [part for part in stored if part in hit or (part == WHOLE and hit)]
         ledger = read_parts(spark, [stored[part] for part in touched], _stored_schema(table))
         side = f"{feed}/ledger={table}"
         _changes(ledger, totals, table).write.mode("overwrite").parquet(side)
         if touched:
             changes = spark.read.parquet(side)
-            written = _write_parts(_with_changes(ledger, changes, table), table, parts, f"{root}/{table}/release={release}")
+            written = _write_parts(_with_changes(ledger, changes, table, parts), table, parts,
+                                   f"{root}/{table}/release={release}")
+            stored.pop(WHOLE, None)
             stored |= {part.part: part for part in written}
         published += stored.values()
     publish(spark, root, release, published)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import ledger, quality
 from ledgerline.sinks import releases
-from ledgerline.sources.tables import books_from_frames, read_books
+from ledgerline.sources.tables import SCHEMAS, books_from_frames, read_books
 from ledgerline.streaming import ledgers
 from ledgerline.streaming import payments as streams
 from tests.oracle import duck, norm_rows
@@ -166,3 +166,29 @@ def test_readers_keep_the_old_release_until_the_new_one_is_published(spark, tmp_
     releases.publish(spark, root, 1, [releases.Part("t", 0, 1, f"{root}/b")])
     assert releases.read_released(spark, root, "t", schema).count() == 5
     assert releases.released(spark, root, before=1)[1][0].path == f"{root}/a"
+
+
+def test_whole_ledger_rows_are_shuffled_once_per_micro_batch(spark, tmp_path):
+    def table(name, **values):
+        ids = spark.range(60).select(F.concat(F.lit("made-up-"), "id").alias("id"))
+        return ids.select(*[F.col("id") if f.name == "id" else F.lit(values.get(f.name)).cast(f.dataType).alias(f.name)
+                            for f in SCHEMAS[name].fields])
+
+    root = str(tmp_path / "ledgers")
+    bills = table("fin_payables", amount=100, paid_amount=0, status="unpaid", updated_at="2026-01-01")
+    invoices = table("fin_receivables", amount=100, received_amount=0, status="open", updated_at="2026-01-01")
+    ledgers.open_ledgers(bills, invoices, root, part_rows=10)
+    paid = table("fin_payments", amount=40, created_at="2026-02-01").withColumn("payable_id", F.col("id"))
+    ledgers.apply_micro_batch(paid.filter("id < 'made-up-3'"), 0, root)
+    _, parts = releases.released(spark, root)
+    assert {p.part for p in parts if p.table == "fin_receivables"} == {ledgers.WHOLE}  # no invoice was paid
+    stored = [p for p in parts if p.table == "fin_payables"]
+    assert len(stored) > 1 and ledgers.WHOLE not in {p.part for p in stored}
+    now = {r.id: (r.paid_amount, r.status) for r in ledgers.current_ledger(spark, root, "fin_payables").collect()}
+    assert len(now) == 60 and all(v == ((40, "partial") if k < "made-up-3" else (0, "unpaid")) for k, v in now.items())
+
+    changes = spark.read.parquet(f"{root}/changes/batch_id=0/ledger=fin_payables")
+    ledger = releases.read_parts(spark, stored, ledgers._stored_schema("fin_payables"))
+    after = ledgers._with_changes(ledger, changes, "fin_payables", stored[0].parts)
+    plan = after._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
